@@ -262,3 +262,38 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         table = materialize(df, f"report_{name}")
         rows.append((name, table.count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# ---- approximate profiles for full-scale panels --------------------------
+
+QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy (here 0.01 % of n)
+DISTINCT_RSD = 0.02  # relative standard deviation of the HyperLogLog++ sketch
+
+
+def approximate_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-series units quantiles and median price from mergeable sketches."""
+    panel = _dev(spark, data_dir)
+    return panel.groupBy("store_id", "product_id").agg(
+        F.count("units_sold").alias("units_count"),
+        F.percentile_approx(F.col("units_sold").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"),
+        F.percentile_approx("sell_price", 0.5, QUANTILE_ACCURACY).alias("median_price"),
+    ).select(
+        "store_id",
+        "product_id",
+        "units_count",
+        F.col("_q")[0].alias("p50_units"),
+        F.col("_q")[1].alias("p90_units"),
+        F.col("_q")[2].alias("p99_units"),
+        "median_price",
+    )
+
+
+def approximate_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: exact rows, approximate products sold and selling days."""
+    panel = _dev(spark, data_dir)
+    sold = F.col("units_sold") > 0
+    return panel.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(F.when(sold, F.col("product_id")), DISTINCT_RSD).alias("products_sold"),
+        F.approx_count_distinct(F.when(sold, F.col("date")), DISTINCT_RSD).alias("selling_days"),
+    )
