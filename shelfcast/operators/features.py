@@ -217,11 +217,24 @@ def with_price_change_features(filled: DataFrame) -> DataFrame:
     ).drop("_q", "_first")
 
 
+def rolling_median(col: str, lower: int, upper: int):
+    """Exact median of the non-NULL values in a row frame of the series.
+
+    The frame is small and fixed (e.g. the previous 28 rows), so its values
+    are gathered as a sorted array and the middle element(s) read off,
+    which is cheaper than a per-row percentile buffer.
+    """
+    vals = F.array_sort(F.collect_list(col).over(_series_window().rowsBetween(lower, upper)))
+    n = F.size(vals)
+    mid = F.floor(n / 2).cast("int")
+    odd = F.element_at(vals, mid + 1)
+    even = (F.element_at(vals, F.greatest(mid, F.lit(1))) + F.element_at(vals, mid + 1)) / 2
+    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
+
+
 def with_reference_price_features(filled: DataFrame, window: int = 28) -> DataFrame:
-    w = _series_window().rowsBetween(-window, -1)
     p = F.col("sell_price_filled")
-    ref = F.percentile(p, 0.5).over(w)
-    x = filled.withColumn("reference_price_28d", ref)
+    x = filled.withColumn("reference_price_28d", rolling_median("sell_price_filled", -window, -1))
     r = F.col("reference_price_28d")
     index = F.when(r != 0, p * 100.0 / r)
     x = x.withColumn("price_index_28d", index)

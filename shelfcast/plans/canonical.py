@@ -276,11 +276,19 @@ def clean_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def write_clean_panel(spark: SparkSession, data_dir: str, panel_path: str, quarantine_path: str) -> DataFrame:
-    """Write quarantine and validated clean panel; returns the written panel."""
+    """Write quarantine and validated clean panel; returns the written panel.
+
+    The panel is computed once into a staging folder, validated there, and
+    only then published to ``panel_path``; a failed check leaves
+    ``panel_path`` untouched.
+    """
     panel, quarantine = clean_panel_parts(spark, data_dir)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
-    assert_canonical(panel)
-    write_panel(panel, panel_path)
+    staging = scratch_path(spark, "clean_panel_staging") or f"{panel_path.rstrip('/')}_staging"
+    write_panel(panel, staging)
+    staged = spark.read.parquet(staging).select(*PANEL_COLUMNS)
+    assert_canonical(staged)
+    write_panel(staged, panel_path)
     return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
 
 
