@@ -240,7 +240,9 @@ def with_reference_price_features(filled: DataFrame, window: int = 28) -> DataFr
     x = x.withColumn("price_index_28d", index)
     return x.withColumns(
         {
-            "discount_from_reference_percentage": F.greatest(F.lit(0.0), 100.0 - F.col("price_index_28d")),
+            "discount_from_reference_percentage": F.when(
+                F.col("price_index_28d").isNotNull(), F.greatest(F.lit(0.0), 100.0 - F.col("price_index_28d"))
+            ),
             "is_below_reference_price": F.when(p.isNotNull() & (r != 0), _flag(p < r)),
         }
     )
