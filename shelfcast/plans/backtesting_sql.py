@@ -155,3 +155,71 @@ SELECT model, fold, date, horizon_day, total_actual, total_forecast, total_forec
            AS absolute_percentage_error
 FROM t
 """
+
+# Per model and fold: counts, missing and negative predictions, horizon and look-ahead.
+FORECAST_AUDIT_SQL = BASELINE_FORECAST_CTES + """,
+a AS (
+    SELECT model, fold, count(*) AS forecast_rows, count(*) FILTER (WHERE prediction IS NULL) AS missing_predictions,
+           count(*) FILTER (WHERE prediction < 0) AS negative_predictions,
+           min(horizon_day) AS min_horizon_day, max(horizon_day) AS max_horizon_day,
+           count(*) FILTER (WHERE coalesce(source_day_num, source_end_day) > training_end_day) AS lookahead_rows,
+           min(coalesce(source_day_num, source_start_day)) AS min_source_day,
+           max(coalesce(source_day_num, source_end_day)) AS max_source_day
+    FROM fc GROUP BY model, fold
+)
+SELECT *, missing_predictions = 0 AND negative_predictions = 0 AND lookahead_rows = 0
+          AND min_horizon_day >= 1 AND max_horizon_day <= 28 AS passed
+FROM a
+"""
+
+GROUPED_CTES = BASELINE_FORECAST_CTES + """,
+cuts AS (
+    SELECT 'fold' AS dimension, CAST(fold AS VARCHAR) AS segment, model, units_sold, prediction FROM fc
+    UNION ALL SELECT 'store_id', store_id, model, units_sold, prediction FROM fc
+    UNION ALL SELECT 'category_id', category_id, model, units_sold, prediction FROM fc
+),
+g AS (SELECT dimension, segment, model, """ + MEASURES_SQL + """ FROM cuts WHERE units_sold IS NOT NULL GROUP BY ALL),
+best AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY dimension, segment ORDER BY wape_percentage NULLS LAST, model) AS r FROM g
+    ) WHERE r = 1
+)
+"""
+
+# WAPE with one column per model.
+METRIC_MATRIX_SQL = GROUPED_CTES + """
+SELECT dimension, segment,
+       max(wape_percentage) FILTER (WHERE model = 'Seasonal naive: lag 28') AS seasonal_naive_lag_28,
+       max(wape_percentage) FILTER (WHERE model = 'Repeated last-week pattern') AS repeated_last_week_pattern,
+       max(wape_percentage) FILTER (WHERE model = 'Recent 7-day mean') AS recent_7_day_mean,
+       max(wape_percentage) FILTER (WHERE model = 'Recent 14-day mean') AS recent_14_day_mean,
+       max(wape_percentage) FILTER (WHERE model = 'Recent 28-day mean') AS recent_28_day_mean
+FROM g GROUP BY dimension, segment
+"""
+
+# Lowest-WAPE model per segment.
+BEST_MODEL_BY_SEGMENT_SQL = GROUPED_CTES + """
+SELECT dimension, segment, model, wape_percentage, mae, rmse FROM best
+"""
+
+# Spread of fold metrics per model and fold wins.
+FOLD_STABILITY_SQL = GROUPED_CTES + """,
+f AS (SELECT * FROM g WHERE dimension = 'fold'),
+w AS (SELECT model, count(*) AS n FROM best WHERE dimension = 'fold' GROUP BY model)
+SELECT f.model, count(*) AS number_of_folds, avg(mae) AS mean_mae, stddev_samp(mae) AS std_mae, min(mae) AS min_mae,
+       max(mae) AS max_mae, avg(wape_percentage) AS mean_wape, stddev_samp(wape_percentage) AS std_wape,
+       min(wape_percentage) AS min_wape, max(wape_percentage) AS max_wape, avg(rmse) AS mean_rmse,
+       avg(bias_percentage) AS mean_bias, coalesce(any_value(w.n), 0)::BIGINT AS fold_wins
+FROM f LEFT JOIN w USING (model) GROUP BY f.model
+"""
+
+# Gain over the recent 14-day mean, overall and per segment.
+IMPROVEMENT_OVER_BASELINE_SQL = GROUPED_CTES + """,
+pooled AS (SELECT 'all' AS dimension, 'ALL' AS segment, model, """ + MEASURES_SQL + """ FROM fc WHERE units_sold IS NOT NULL GROUP BY model),
+rows AS (SELECT dimension, segment, model, wape_percentage FROM pooled UNION ALL SELECT dimension, segment, model, wape_percentage FROM g),
+b AS (SELECT dimension, segment, wape_percentage AS baseline_wape FROM rows WHERE model = 'Recent 14-day mean')
+SELECT r.dimension, r.segment, r.model, r.wape_percentage AS model_wape, b.baseline_wape,
+       b.baseline_wape - r.wape_percentage AS improvement_points,
+       CASE WHEN b.baseline_wape <> 0 THEN 100.0 * (b.baseline_wape - r.wape_percentage) / b.baseline_wape END AS improvement_percentage
+FROM rows r LEFT JOIN b USING (dimension, segment) WHERE r.model <> 'Recent 14-day mean'
+"""

@@ -218,3 +218,52 @@ FULL OUTER JOIN winners w ON c.store_id = w.store_id AND c.product_id = w.produc
 LEFT JOIN h ON h.store_id = coalesce(c.store_id, w.store_id) AND h.product_id = coalesce(c.product_id, w.product_id)
 LEFT JOIN calendar_days cal ON cal.d = 'd_' || coalesce(c.day_num, w.day_num)
 """
+
+# Holdout actuals in the submission layout.
+LONG_TO_WIDE_SQL = CLEAN_PANEL_CTES + """,
+h AS (SELECT product_id || '_' || store_id || '_evaluation' AS id, day_num, units_sold FROM clean WHERE day_num BETWEEN 1914 AND 1941)
+SELECT id, """ + ", ".join(
+    f"CAST(max(units_sold) FILTER (WHERE day_num = {d}) AS INTEGER) AS d_{d}" for d in range(1914, 1942)
+) + """
+FROM h GROUP BY id
+"""
+
+# Acceptance gates of each frozen submission against the recent 14-day mean.
+HOLDOUT_ACCEPTANCE_SQL = SUBMISSION_CTES.replace(
+    "CASE WHEN isnan(v) THEN NULL ELSE v END AS prediction",
+    "v AS raw",
+) + """,
+act AS (SELECT store_id, product_id, day_num, units_sold FROM clean WHERE day_num BETWEEN 1914 AND 1941 AND units_sold IS NOT NULL),
+base AS (SELECT store_id, product_id, avg(units_sold) AS baseline FROM clean WHERE day_num BETWEEN 1900 AND 1913 GROUP BY ALL),
+cov AS (SELECT DISTINCT model, store_id, product_id FROM long),
+sc AS (
+    SELECT c.model, a.*, l.raw, l.model IS NOT NULL AS has, b.baseline
+    FROM cov c JOIN act a USING (store_id, product_id)
+    LEFT JOIN long l ON l.model = c.model AND l.store_id = a.store_id AND l.product_id = a.product_id AND l.day_num = a.day_num
+    LEFT JOIN base b ON b.store_id = a.store_id AND b.product_id = a.product_id
+),
+ok AS (SELECT * FROM sc WHERE raw IS NOT NULL AND isfinite(raw)),
+mm AS (
+    SELECT model,
+           CASE WHEN sum(abs(units_sold)) <> 0 THEN 100 * sum(abs(raw - units_sold)) / sum(abs(units_sold)) END AS m_wape,
+           avg(abs(raw - units_sold)) AS m_mae, sqrt(avg((raw - units_sold) ^ 2)) AS m_rmse,
+           CASE WHEN sum(abs(units_sold)) <> 0 THEN 100 * sum(raw - units_sold) / sum(abs(units_sold)) END AS m_bias,
+           CASE WHEN count(baseline) = count(*) AND sum(abs(units_sold)) <> 0
+                THEN 100 * sum(abs(baseline - units_sold)) / sum(abs(units_sold)) END AS b_wape,
+           CASE WHEN count(baseline) = count(*) THEN avg(abs(baseline - units_sold)) END AS b_mae,
+           CASE WHEN count(baseline) = count(*) THEN sqrt(avg((baseline - units_sold) ^ 2)) END AS b_rmse
+    FROM ok GROUP BY model
+),
+cnt AS (
+    SELECT model, count(*) FILTER (WHERE has AND (raw IS NULL OR NOT isfinite(raw) OR raw < 0)) AS bad,
+           count(*) FILTER (WHERE NOT has) AS missing
+    FROM sc GROUP BY model
+),
+x AS (SELECT * FROM cnt LEFT JOIN mm USING (model))
+SELECT model, 'wape_below_baseline' AS gate, m_wape AS value, b_wape AS threshold, coalesce(m_wape < b_wape, false) AS passed FROM x
+UNION ALL SELECT model, 'mae_below_baseline', m_mae, b_mae, coalesce(m_mae < b_mae, false) FROM x
+UNION ALL SELECT model, 'rmse_below_baseline', m_rmse, b_rmse, coalesce(m_rmse < b_rmse, false) FROM x
+UNION ALL SELECT model, 'abs_bias_below_5', abs(m_bias), 5.0, coalesce(abs(m_bias) < 5, false) FROM x
+UNION ALL SELECT model, 'finite_non_negative', CAST(bad AS DOUBLE), 0.0, bad = 0 FROM x
+UNION ALL SELECT model, 'complete', CAST(missing AS DOUBLE), 0.0, missing = 0 FROM x
+"""
