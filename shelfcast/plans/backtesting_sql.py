@@ -2,8 +2,8 @@
 
 from shelfcast.plans.canonical_sql import CLEAN_PANEL_CTES
 
-# Folds, validation rows and the five baselines' forecast rows, as CTEs.
-BASELINE_FORECAST_CTES = CLEAN_PANEL_CTES + """,
+# Folds and validation rows, as CTEs.
+FOLD_CTES = CLEAN_PANEL_CTES + """,
 folds AS (
     SELECT CAST(f AS INTEGER) AS fold, CAST(1913 - (5 - f) * 28 - 28 AS INTEGER) AS te
     FROM range(1, 6) r(f)
@@ -11,7 +11,11 @@ folds AS (
 val AS (
     SELECT d.*, f.fold, f.te AS training_end_day, d.day_num - f.te AS horizon_day
     FROM dev d JOIN folds f ON d.day_num BETWEEN f.te + 1 AND f.te + 28
-),
+)
+"""
+
+# Folds, validation rows and the five baselines' forecast rows, as CTEs.
+BASELINE_FORECAST_CTES = FOLD_CTES + """,
 wins AS (SELECT * FROM (VALUES (7), (14), (28)) w(n)),
 means AS (
     SELECT d.store_id, d.product_id, f.fold, w.n, avg(d.units_sold) AS m
@@ -73,7 +77,7 @@ SELECT model, """ + MEASURES_SQL + """ FROM fc WHERE units_sold IS NOT NULL GROU
 """
 
 # The five folds with dates from the development panel.
-ROLLING_ORIGIN_FOLDS_SQL = BASELINE_FORECAST_CTES + """,
+ROLLING_ORIGIN_FOLDS_SQL = FOLD_CTES + """,
 dd AS (SELECT DISTINCT day_num, date FROM dev)
 SELECT f.fold, f.te AS training_end_day, f.te + 1 AS validation_start_day, f.te + 28 AS validation_end_day,
        a.date AS training_end_date, b.date AS validation_start_date, c.date AS validation_end_date
@@ -84,8 +88,10 @@ LEFT JOIN dd c ON c.day_num = f.te + 28
 """
 
 # Rows and series per fold, with the completeness verdict.
-FOLD_COMPLETENESS_SQL = BASELINE_FORECAST_CTES + """,
-ps AS (SELECT fold, store_id, product_id, count(*) AS n FROM val GROUP BY ALL)
+FOLD_COMPLETENESS_SQL = CLEAN_PANEL_CTES + """,
+folds AS (SELECT CAST(f AS INTEGER) AS fold FROM range(1, 6) r(f)),
+v AS (SELECT CAST((day_num - 1774) // 28 + 1 AS INTEGER) AS fold, store_id, product_id FROM dev WHERE day_num BETWEEN 1774 AND 1913),
+ps AS (SELECT fold, store_id, product_id, count(*) AS n FROM v GROUP BY ALL)
 SELECT f.fold, coalesce(sum(n), 0)::BIGINT AS rows, count(ps.n)::BIGINT AS series,
        min(n)::BIGINT AS min_days_per_series, max(n)::BIGINT AS max_days_per_series,
        coalesce(bool_and(n = 28), false) AS passed
