@@ -311,6 +311,18 @@ def _input_signature(data_dir: str) -> tuple:
     return tuple(sig)
 
 
+def _store_key(spark: SparkSession, data_dir: str, root: str) -> tuple:
+    return (id(spark.sparkContext._jsc), os.path.abspath(data_dir), root, _input_signature(data_dir))
+
+
+def register_clean_panel(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Record an already written clean panel of ``data_dir`` for reuse by
+    later jobs of this session."""
+    root = checkpoint_folder(spark)
+    if root is not None:
+        _STORE[_store_key(spark, data_dir, root)] = path
+
+
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel over days 1..1941 (and any later days in the export).
 
@@ -322,7 +334,7 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     root = checkpoint_folder(spark)
     if root is None:
         return clean_panel_parts(spark, data_dir)[0]
-    key = (id(spark.sparkContext._jsc), os.path.abspath(data_dir), root, _input_signature(data_dir))
+    key = _store_key(spark, data_dir, root)
     path = _STORE.get(key)
     if path is None:
         path = scratch_path(spark, "clean_panel")

@@ -45,7 +45,9 @@ def clean_canonical_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     if panel_path is None:
         return C.clean_panel_parts(spark, data_dir)[0]
     quarantine_path = scratch_path(spark, "clean_panel_quarantine")
-    return C.write_clean_panel(spark, data_dir, panel_path, quarantine_path)
+    written = C.write_clean_panel(spark, data_dir, panel_path, quarantine_path)
+    C.register_clean_panel(spark, data_dir, panel_path)
+    return written
 
 
 def long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
