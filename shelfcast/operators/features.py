@@ -162,23 +162,52 @@ def demand_lag_columns(lags=LAGS) -> dict:
 
 
 def rolling_demand_columns(windows=ROLLING_WINDOWS, shift: int = SHIFT) -> dict:
+    """Rolling mean and sample std over rows t-shift-n+1 .. t-shift.
+
+    Built from running (prefix) count, sum and sum of squares of the
+    integer units, differenced at lags ``shift`` and ``shift + n``: one
+    linear pass per series instead of re-aggregating every sliding frame,
+    and exact because the sums are integers.  NULL unless all n rows exist
+    with non-NULL units.  Needs the prefix columns of ``with_prefix_sums``.
+    """
     w = _series_window()
-    y = F.col("units_sold").cast("double")
     out = {}
     for n in windows:
-        frame = w.rowsBetween(-(shift + n - 1), -shift)
-        full = F.count(y).over(frame) == n
-        out[f"units_sold_rolling_mean_{n}"] = F.when(full, F.avg(y).over(frame))
-        out[f"units_sold_rolling_std_{n}"] = F.when(full, F.stddev_samp(y).over(frame))
+        def span(col):
+            return F.lag(col, shift).over(w) - F.coalesce(F.lag(col, shift + n).over(w), F.lit(0))
+
+        full = (F.col("_pos") >= shift + n) & (span("_c") == n)
+        total = span("_s")
+        squares = span("_q")
+        mean = total / F.lit(float(n))
+        var = (squares * n - total * total) / F.lit(float(n * (n - 1)))
+        out[f"units_sold_rolling_mean_{n}"] = F.when(full, mean)
+        out[f"units_sold_rolling_std_{n}"] = F.when(full, F.sqrt(F.greatest(var, F.lit(0.0))))
     return out
 
 
+def with_prefix_sums(panel: DataFrame) -> DataFrame:
+    """Running row position, count, sum and sum of squares of units per series."""
+    w = _series_window()
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    y = F.col("units_sold").cast("long")
+    return panel.withColumns(
+        {
+            "_pos": F.row_number().over(w),
+            "_c": F.count(y).over(upto),
+            "_s": F.coalesce(F.sum(y).over(upto), F.lit(0).cast("long")),
+            "_q": F.coalesce(F.sum(y * y).over(upto), F.lit(0).cast("long")),
+        }
+    )
+
+
 def demand_lag_features(panel: DataFrame) -> DataFrame:
     return panel.select(*SERIES_KEYS, "day_num", *[c.alias(n) for n, c in demand_lag_columns().items()])
 
 
 def rolling_demand_features(panel: DataFrame) -> DataFrame:
-    return panel.select(*SERIES_KEYS, "day_num", *[c.alias(n) for n, c in rolling_demand_columns().items()])
+    x = with_prefix_sums(panel)
+    return x.select(*SERIES_KEYS, "day_num", *[c.alias(n) for n, c in rolling_demand_columns().items()])
 
 
 def with_filled_prices(panel: DataFrame) -> DataFrame:
@@ -217,24 +246,10 @@ def with_price_change_features(filled: DataFrame) -> DataFrame:
     ).drop("_q", "_first")
 
 
-def rolling_median(col: str, lower: int, upper: int):
-    """Exact median of the non-NULL values in a row frame of the series.
-
-    The frame is small and fixed (e.g. the previous 28 rows), so its values
-    are gathered as a sorted array and the middle element(s) read off,
-    which is cheaper than a per-row percentile buffer.
-    """
-    vals = F.array_sort(F.collect_list(col).over(_series_window().rowsBetween(lower, upper)))
-    n = F.size(vals)
-    mid = F.floor(n / 2).cast("int")
-    odd = F.element_at(vals, mid + 1)
-    even = (F.element_at(vals, F.greatest(mid, F.lit(1))) + F.element_at(vals, mid + 1)) / 2
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
-
-
 def with_reference_price_features(filled: DataFrame, window: int = 28) -> DataFrame:
     p = F.col("sell_price_filled")
-    x = filled.withColumn("reference_price_28d", rolling_median("sell_price_filled", -window, -1))
+    ref = F.percentile(p, 0.5).over(_series_window().rowsBetween(-window, -1))
+    x = filled.withColumn("reference_price_28d", ref)
     r = F.col("reference_price_28d")
     index = F.when(r != 0, p * 100.0 / r)
     x = x.withColumn("price_index_28d", index)
@@ -284,7 +299,8 @@ def build_features(panel: DataFrame, calendar: DataFrame, first_day: int = 84) -
     calendar side (bounded by the number of days) is broadcast.
     """
     base = panel.select(*SERIES_KEYS, "department_id", "category_id", "state_id", "day_num", "date", "units_sold", "sell_price")
-    x = base.withColumns({**demand_lag_columns(), **rolling_demand_columns()})
+    x = with_prefix_sums(base)
+    x = x.withColumns({**demand_lag_columns(), **rolling_demand_columns()}).drop("_pos", "_c", "_s", "_q")
     x = with_reference_price_features(with_price_change_features(with_filled_prices(x)))
     cal = calendar_features(calendar).drop("date").join(event_proximity(calendar), "day_num")
     x = x.join(F.broadcast(cal), "day_num", "inner").filter(F.col("day_num") >= first_day)
