@@ -45,3 +45,28 @@ def test_sample_skewness(spark):
     assert r["s"] == pytest.approx(1.469335, abs=1e-6)
     assert r["p90"] == pytest.approx(8.2)
     assert spark.createDataFrame([(3,), (3,), (3,)], "x int").agg(sample_skewness("x").alias("s")).first()["s"] is None
+
+
+def test_group_quantiles_match_percentile(spark):
+    import random
+
+    from shelfcast.functions.quantiles import group_quantiles
+
+    rng = random.Random(7)
+    # Made-up values with repeats, a NULL, a constant group and a one-value group.
+    rows = [("a", float(rng.randint(0, 20))) for _ in range(300)] + [("b", 5.0)] * 10 + [("c", 2.5), ("a", None)]
+    rows += [("d", rng.random()) for _ in range(101)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: r for r in group_quantiles(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p99": 0.99}).collect()}
+    exp = {
+        r["g"]: r
+        for r in df.groupBy("g").agg(
+            F.percentile("v", 0.1).alias("p10"), F.percentile("v", 0.5).alias("p50"), F.percentile("v", 0.99).alias("p99")
+        ).collect()
+    }
+    assert set(got) == set(exp)
+    for g in exp:
+        for q in ("p10", "p50", "p99"):
+            assert got[g][q] == pytest.approx(exp[g][q], abs=1e-12)
+    whole = group_quantiles(df, [], "v", {"p50": 0.5}).first()["p50"]
+    assert whole == pytest.approx(df.agg(F.percentile("v", 0.5)).first()[0])
