@@ -267,3 +267,35 @@ UNION ALL SELECT model, 'abs_bias_below_5', abs(m_bias), 5.0, coalesce(abs(m_bia
 UNION ALL SELECT model, 'finite_non_negative', CAST(bad AS DOUBLE), 0.0, bad = 0 FROM x
 UNION ALL SELECT model, 'complete', CAST(missing AS DOUBLE), 0.0, missing = 0 FROM x
 """
+
+# Category-balanced product selection from the active series.
+SELECT_DEVELOPMENT_SUBSET_SQL = SUBSET_CTES + """,
+cats AS (SELECT category_id, count(*) AS c FROM active GROUP BY category_id),
+visit AS (
+    SELECT category_id, row_number() OVER (ORDER BY c DESC, category_id) AS v,
+           greatest(1, floor(50 * c / sum(c) OVER ())) AS quota
+    FROM cats
+),
+ranked AS (
+    SELECT a.*, vi.v, vi.quota,
+           row_number() OVER (PARTITION BY a.category_id ORDER BY a.non_zero_days DESC, a.store_id, a.product_id) AS rn
+    FROM active a JOIN visit vi USING (category_id)
+),
+firstpos AS (SELECT product_id, min(v) AS v, arg_min(rn, (v, rn)) AS rn FROM ranked WHERE rn <= quota GROUP BY product_id),
+listed AS (
+    SELECT product_id, v, rn, row_number() OVER (ORDER BY v, rn) AS o FROM firstpos QUALIFY o <= 50
+),
+remaining AS (
+    SELECT product_id, row_number() OVER (ORDER BY non_zero_days DESC, store_id, product_id) AS o
+    FROM active WHERE product_id NOT IN (SELECT product_id FROM listed)
+),
+pad AS (
+    SELECT product_id, min(o) AS o FROM remaining GROUP BY product_id
+    QUALIFY row_number() OVER (ORDER BY min(o)) <= 50 - (SELECT count(*) FROM listed)
+),
+chosen AS (SELECT product_id, 0 AS part, o FROM listed UNION ALL SELECT product_id, 1, o FROM pad),
+meta AS (SELECT product_id, any_value(department_id) AS department_id, any_value(category_id) AS category_id FROM active GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY part, o) AS INTEGER) AS selection_order, c.product_id, m.department_id, m.category_id,
+       (SELECT list(store_id ORDER BY total_units DESC, store_id) FROM top) AS store_ids
+FROM chosen c JOIN meta m USING (product_id)
+"""
