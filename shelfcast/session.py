@@ -51,10 +51,19 @@ def local_session(
 
 
 def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The shared folder the session names for checkpoints, or None."""
-    value = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The shared folder the session names for checkpoints.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When it is unset and the session runs in local mode, every task runs on
+    this one machine, so a fresh local folder is set as the session's
+    checkpoint folder; on a cluster an unset folder yields None and jobs
+    fall back to lazy plans (streaming jobs then refuse to run).
+    """
+    sc = spark.sparkContext
+    value = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-ckpt-"))
+        value = sc.getCheckpointDir()
     return value or None
 
 
