@@ -107,3 +107,11 @@ def calendar_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_quarantine(spark: SparkSession, data_dir: str) -> str | None:
     """Write the clean build's quarantine table; returns its path."""
     return write_table(C.clean_panel_parts(spark, data_dir)[1], "quarantine")
+
+
+def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the clean build sets aside, each with its reason:
+    duplicate_series (every long row of a series whose wide copies differ),
+    negative_units (panel rows with units below 0) and conflicting_price
+    (price rows of a store, item and week with two or more different prices)."""
+    return C.clean_panel_parts(spark, data_dir)[1]
