@@ -111,7 +111,8 @@ def write_quarantine(spark: SparkSession, data_dir: str) -> str | None:
 
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the clean build sets aside, each with its reason:
-    duplicate_series (every long row of a series whose wide copies differ),
+    duplicate_series (the distinct day rows of a series whose wide copies
+    differ, so a day where the copies disagree shows each value),
     negative_units (panel rows with units below 0) and conflicting_price
     (price rows of a store, item and week with two or more different prices)."""
     return C.clean_panel_parts(spark, data_dir)[1]

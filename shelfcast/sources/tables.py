@@ -118,8 +118,15 @@ def read_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
+CALENDAR_REQUIRED = ("d", "date", "wm_yr_wk")
+
+
 def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "calendar_days"), CALENDAR_TYPES)
+    """The trading calendar; ``d``, ``date`` and ``wm_yr_wk`` are required,
+    the other declared columns are cast when present."""
+    df = read_table(spark, table_path(data_dir, "calendar_days"), {c: CALENDAR_TYPES[c] for c in CALENDAR_REQUIRED})
+    casts = {c: F.col(c).cast(t) for c, t in CALENDAR_TYPES.items() if c in df.columns and df.schema[c].dataType != t}
+    return df.withColumns(casts) if casts else df
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
