@@ -11,11 +11,13 @@ from shelfcast.llm.tables import stored
 def _toward_least(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie neighbours to the least node that each node sees.
 
-    With ``larger``, a node ties its larger neighbours to the least node among
-    its neighbours and itself; else its smaller neighbours and itself."""
-    both = edges.union(edges.select("b", "a")).where("a < b" if larger else "a > b") if not larger else edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    moved = both.where("b > a" if larger else "true").join(least, "a").select(F.col("least").alias("a"), "b")
+    With ``larger``, a node ties its larger neighbours to the least of its
+    neighbours and itself; else it ties its smaller neighbours and itself to
+    the least of these."""
+    both = edges.union(edges.select("b", "a"))
+    seen = both if larger else both.where("b < a")
+    least = seen.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    moved = seen.join(least, "a").where("b > a" if larger else "true").select(F.col("least").alias("a"), "b")
     if not larger:
         moved = moved.union(least.select(F.col("least").alias("a"), F.col("a").alias("b")))
     return moved.where("a != b").distinct()

@@ -4,15 +4,15 @@ MinHash banding finds the candidates: texts with the same values in any band
 share a bucket, and bands and rows are chosen so that pairs at the threshold
 are found with the wanted probability.  In each bucket one text, the hub, is
 compared with all others on the full n-gram sets, which ties a group of any
-size together without comparing all its pairs.  Texts that a bucket leaves in
-different groups are then compared with each other, so no link is lost.
+size together without comparing all its pairs.  Where a bucket still has texts
+of different groups, those outside its largest group are compared with all its
+texts, block by block, so no link is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from shelfcast.llm.tables import read_texts, stored
 THRESHOLD, WORDS = 0.8, 5
 #: The share of pairs at the threshold that must meet in a bucket, and how many hashes a text may cost.
 RECALL, MAX_HASHES = 0.999, 96
-#: Passes with other hubs before the remaining pairs are compared one by one.
-HUB_PASSES = 2
+#: Bytes of text that are compared with each other in one group of rows.
+BLOCK_BYTES = 8 << 20
 BATCH_BYTES = 8 << 20
 
 
@@ -122,6 +122,51 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, size: in
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
 
 
+def remaining_links(members: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Links (a, b) between texts that share a bucket but not a root, from (bucket, node, root).
+
+    The texts outside a bucket's largest group meet all its texts.  Both sides
+    are dealt into blocks by a hash, as many as their bytes need.  For a text
+    and another group one link is enough, the closest."""
+    sized = members.join(texts.select("node", "text"), "node").withColumn("bytes", F.octet_length("text"))
+    roots = sized.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"))
+    blocks = roots.groupBy("bucket").agg(
+        F.max_by("root", F.struct("bytes", "root")).alias("main"),
+        F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("n_blocks"),
+        F.ceil((F.sum("bytes") - F.max("bytes")) / BLOCK_BYTES).alias("n_few"),
+    )
+    dealt = sized.join(blocks, "bucket").withColumn("few", F.col("root") != F.col("main"))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = dealt.select("bucket", "node", "root", "text", F.lit(False).alias("few"), own("n_blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_few") - 1)).alias("few_block"))
+    few = dealt.where("few").select("bucket", "node", "root", "text", "few", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block"), own("n_few").alias("few_block"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        grams, starts = n_grams(table["text"].combine_chunks(), size)
+        sets = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+        few, nodes = np.asarray(table["few"]), table["node"].to_pylist()
+        roots = np.unique(np.array([r.hex() for r in table["root"].to_pylist()]), return_inverse=True)[1]
+        rest = np.flatnonzero(~few)
+        found: list[tuple[bytes, bytes]] = []
+        if len(rest):
+            known, codes = np.unique(np.concatenate([sets[i] for i in rest]), return_inverse=True)
+            sizes = np.array([len(sets[i]) for i in rest])
+            begins = np.cumsum(sizes) - sizes
+            for i in np.flatnonzero(few):
+                at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+                present = np.zeros(len(known), np.int64)
+                present[at[known[at] == sets[i]]] = 1
+                shared = np.add.reduceat(present[codes], begins)
+                alike = shared / (sizes + len(sets[i]) - shared)
+                links = np.flatnonzero((shared >= threshold * (sizes + len(sets[i]) - shared)) & (roots[rest] != roots[i]))
+                best: dict[int, int] = {}
+                for j in links[np.argsort(alike[links], kind="stable")].tolist():
+                    best[roots[rest[j]]] = j
+                found += [tuple(sorted((nodes[i], nodes[rest[j]]))) for j in best.values()]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return every.unionByName(few).groupBy("bucket", "block", "few_block").applyInArrow(compare, "a binary, b binary").distinct()
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int = WORDS, recall: float = RECALL, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, class_id, n_links) for every row of ``docs``.
 
@@ -142,31 +187,18 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int =
     members = stored(shared.join(crowded, "bucket"), "bucket-members")
     texts = stored(all_rows.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
-    links, tested, groups = [], [], None
-    for step in range(HUB_PASSES + 1):
-        if groups is None:
-            open_members = members.withColumn("root", F.col("node"))
-        else:
-            rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-            open_members = stored(rooted.join(split, "bucket"), "open-members")
-            if open_members.isEmpty():
-                break
-        if step < HUB_PASSES:
-            hubs = open_members.groupBy("bucket").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(step))).alias("hub"))
-            pairs = open_members.join(hubs, "bucket").where("root != hub.root").select("node", F.col("hub.node").alias("other"))
-        else:
-            others = open_members.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-            pairs = open_members.join(others, "bucket").where("root < other_root").select("node", "other")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        for old in tested:
-            pairs = pairs.join(old, ["a", "b"], "left_anti")
-        tested.append(stored(pairs, "pairs"))
-        links.append(stored(similar_pairs(tested[-1], texts, threshold, size), "links"))
-        groups = stored(components(reduce(DataFrame.union, links)), "groups")
-
-    every = reduce(DataFrame.union, links)
-    ends = every.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
+    pairs = members.join(hubs, "bucket").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(similar_pairs(pairs, texts, threshold, size), "links")
+    groups = components(links)
+    rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+    more = stored(remaining_links(rooted.join(mixed, "bucket"), texts, threshold, size), "more-links")
+    if not more.isEmpty():
+        links = links.union(more).distinct()
+        groups = components(links)
+
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     nodes = all_rows.select("id", "node").join(groups.join(ends, "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("id").alias("class_id"))
     return nodes.join(named, "root").select(F.col("id").alias(id_col), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
