@@ -164,7 +164,8 @@ def remaining_links(members: DataFrame, texts: DataFrame, threshold: float, size
                 found += [tuple(sorted((nodes[i], nodes[rest[j]]))) for j in best.values()]
         return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
-    return every.unionByName(few).groupBy("bucket", "block", "few_block").applyInArrow(compare, "a binary, b binary").distinct()
+    # one key of its own, as Spark would else leave all blocks of a bucket in one task
+    return every.unionByName(few).groupBy(F.struct("bucket", "block", "few_block").alias("group")).applyInArrow(compare, "a binary, b binary").distinct()
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int = WORDS, recall: float = RECALL, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
