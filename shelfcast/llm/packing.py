@@ -157,6 +157,7 @@ def pack_tails(tails: DataFrame, window: int, shard: int) -> DataFrame:
     def pack(batches):
         sequence = TaskContext.get().partitionId() << 40
         held: list[tuple] = []
+        carried = 0  # pieces of a short window, which come first in held
 
         def packed(rows: list[tuple], last: bool) -> tuple[list[tuple], list[tuple]]:
             """The pieces of the rows' windows; a short last window is kept for the next shard."""
@@ -183,9 +184,9 @@ def pack_tails(tails: DataFrame, window: int, shard: int) -> DataFrame:
         for batch in batches:
             id_type = batch.schema.field("id").type
             held += zip(*(batch.column(c).to_pylist() for c in ("id", "start", "doc_tokens", "ids")))
-            while len(held) >= 2 * shard:
-                out, left = packed(held[:shard], False)
-                held = left + held[shard:]
+            while len(held) >= carried + 2 * shard:
+                out, left = packed(held[: carried + shard], False)
+                held, carried = left + held[carried + shard :], len(left)
                 yield pa.RecordBatch.from_arrays([pa.array(c, id_type if not k else pa.int64()) for k, c in enumerate(zip(*out))], names) if out else pa.RecordBatch.from_pylist([], pa.schema([(n, id_type if n == "id" else pa.int64()) for n in names]))
         if held:
             out, _ = packed(held, True)
