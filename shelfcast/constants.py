@@ -25,6 +25,13 @@ PANEL_COLUMNS = [
     "day_num",
 ]
 
+# Their types, for reading a stored panel: Spark would else guess the type of
+# the partition column, and turn a store called "01" into the number 1.
+PANEL_SCHEMA = (
+    "product_id string, department_id string, category_id string, store_id string, state_id string, day_id string, "
+    "units_sold int, date date, week_id int, sell_price double, day_num int"
+)
+
 # The ten columns the canonical panel must carry before it is written.
 REQUIRED_PANEL_COLUMNS = PANEL_COLUMNS[:10]
 

@@ -230,8 +230,9 @@ def with_price_change_features(filled: DataFrame) -> DataFrame:
     q = F.lag(p).over(w)
     first_row = F.row_number().over(w) == 1
     x = filled.withColumns({"_q": q, "_first": first_row})
-    change = F.when(F.col("_first"), F.lit(0.0)).otherwise(p - F.col("_q"))
-    pct = F.when(F.col("_first"), F.lit(0.0)).otherwise(F.try_divide((p - F.col("_q")) * 100.0, F.col("_q")))
+    # equal prices are no change, infinite ones too, whose difference isn't a number
+    change = F.when(F.col("_first") | (p == F.col("_q")), F.lit(0.0)).otherwise(p - F.col("_q"))
+    pct = F.when(F.col("_first"), F.lit(0.0)).otherwise(F.try_divide(change * 100.0, F.col("_q")))
     x = x.withColumns({"price_change": change, "price_change_percentage": pct})
     last_change = F.last(F.when(F.col("price_change") != 0, F.col("day_num")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, 0)

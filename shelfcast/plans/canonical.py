@@ -23,7 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.constants import DEV_LAST_DAY, PANEL_COLUMNS, REQUIRED_PANEL_COLUMNS
+from shelfcast.constants import DEV_LAST_DAY, PANEL_COLUMNS, PANEL_SCHEMA, REQUIRED_PANEL_COLUMNS
 from shelfcast.errors import MissingColumnsError, ValidationError
 from shelfcast.operators.reshape import attach_calendar, attach_prices, wide_to_long
 from shelfcast.session import checkpoint_folder, scratch_path
@@ -130,7 +130,7 @@ def write_canonical_panel(spark: SparkSession, data_dir: str, output_path: str)
     panel = raw_panel(spark, data_dir)
     assert_canonical(panel)
     write_panel(panel, output_path)
-    return spark.read.parquet(output_path).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(output_path).select(*PANEL_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -213,7 +213,7 @@ def _resolve_copies(sales: DataFrame, long: DataFrame) -> tuple[DataFrame, DataF
     return kept, conflicting
 
 
-def _dedupe_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolved_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One price per (store, item, week); keys with two or more different
     non-NULL prices get a NULL price and their rows are set aside."""
     clean = prices.withColumn("sell_price", F.nanvl("sell_price", _null_double()))
@@ -241,7 +241,7 @@ def clean_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     """
     sales = read_sales_wide(spark, data_dir)
     calendar = read_calendar(spark, data_dir)
-    prices, rejected_prices = _dedupe_prices(read_prices(spark, data_dir))
+    prices, rejected_prices = resolved_prices(read_prices(spark, data_dir))
     melted = wide_to_long(sales.withColumnRenamed("id", "_id"), with_day_num=True)
     long, conflicting = _resolve_copies(sales, melted)
     negative = F.coalesce(F.col("units_sold") < 0, F.lit(False))
@@ -286,10 +286,10 @@ def write_clean_panel(spark: SparkSession, data_dir: str, panel_path: str, quara
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     staging = scratch_path(spark, "clean_panel_staging") or f"{panel_path.rstrip('/')}_staging"
     write_panel(panel, staging)
-    staged = spark.read.parquet(staging).select(*PANEL_COLUMNS)
+    staged = spark.read.schema(PANEL_SCHEMA).parquet(staging).select(*PANEL_COLUMNS)
     assert_canonical(staged)
     write_panel(staged, panel_path)
-    return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(panel_path).select(*PANEL_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -341,7 +341,7 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         panel, _ = clean_panel_parts(spark, data_dir)
         write_panel(panel, path)
         _STORE[key] = path
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
 def development_panel(spark: SparkSession, data_dir: str, last_day: int = DEV_LAST_DAY) -> DataFrame:

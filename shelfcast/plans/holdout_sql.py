@@ -290,8 +290,7 @@ remaining AS (
     FROM active WHERE product_id NOT IN (SELECT product_id FROM listed)
 ),
 pad AS (
-    SELECT product_id, min(o) AS o FROM remaining GROUP BY product_id
-    QUALIFY row_number() OVER (ORDER BY min(o)) <= 50 - (SELECT count(*) FROM listed)
+    SELECT product_id, min(o) AS o FROM remaining WHERE o <= 50 - (SELECT count(*) FROM listed) GROUP BY product_id
 ),
 chosen AS (SELECT product_id, 0 AS part, o FROM listed UNION ALL SELECT product_id, 1, o FROM pad),
 meta AS (SELECT product_id, any_value(department_id) AS department_id, any_value(category_id) AS category_id FROM active GROUP BY 1)

@@ -257,8 +257,8 @@ q AS (
     FROM filled WINDOW w AS (PARTITION BY store_id, product_id ORDER BY day_num)
 ),
 c AS (
-    SELECT *, CASE WHEN first_row THEN 0.0 ELSE sell_price_filled - q END AS price_change,
-           CASE WHEN first_row THEN 0.0 WHEN q <> 0 THEN 100.0 * (sell_price_filled - q) / q END AS price_change_percentage
+    SELECT *, CASE WHEN first_row OR sell_price_filled = q THEN 0.0 ELSE sell_price_filled - q END AS price_change,
+           CASE WHEN first_row THEN 0.0 WHEN q <> 0 AND sell_price_filled = q THEN 0.0 WHEN q <> 0 THEN 100.0 * (sell_price_filled - q) / q END AS price_change_percentage
     FROM q
 )
 SELECT store_id, product_id, day_num, price_change, price_change_percentage,
