@@ -94,13 +94,15 @@ def evidence(words: list[str], weights: Weights, decay: float) -> tuple[float, l
 def count_words(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(word, n, toxic, clean) over all texts, for words and, with a star, their stems.
 
+    A word counts once for each text, and once for equal texts of a batch, so
+    that repetition alone doesn't make it telling.
     ``docs`` has id and text; ``labelled`` has id and toxic, and is small."""
 
     def count(batches):
         for batch in batches:
             counts = {label: Counter() for label in (0, 1, -1)}
-            for text, label in zip(batch["text"], batch["toxic"]):
-                counts[label].update(words_of(text))
+            for text, label in dict.fromkeys(zip(batch["text"], batch["toxic"])):
+                counts[label].update(set(words_of(text)))
             every = counts[0] + counts[1] + counts[-1]
             yield pd.DataFrame({"word": list(every), "n": list(every.values()), "toxic": [counts[1][w] for w in every], "clean": [counts[0][w] for w in every]})
 
