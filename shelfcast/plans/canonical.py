@@ -18,8 +18,6 @@ shuffle instead of landing in one task.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,28 +297,21 @@ def write_clean_panel(spark: SparkSession, data_dir: str, panel_path: str, quara
 _STORE: dict[tuple, str] = {}
 
 
-def _input_signature(data_dir: str) -> tuple:
-    sig = []
-    for name in ("sales_wide", "calendar_days", "sell_prices"):
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            sig.append((path, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((path, None, None))
-    return tuple(sig)
-
-
-def _store_key(spark: SparkSession, data_dir: str, root: str) -> tuple:
-    return (id(spark.sparkContext._jsc), os.path.abspath(data_dir), root, _input_signature(data_dir))
+def store_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names the session and the exact input files of the panel, so that
+    changed files are never mistaken for those already worked on.  Spark lists
+    the files, wherever they are, without reading them."""
+    paths = [table_path(data_dir, name) for name in ("sales_wide", "calendar_days", "sell_prices")]
+    files = spark.read.format("binaryFile").load(paths)
+    stamp = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return (id(spark.sparkContext._jsc), data_dir, checkpoint_folder(spark), *stamp)
 
 
 def register_clean_panel(spark: SparkSession, data_dir: str, path: str) -> None:
     """Record an already written clean panel of ``data_dir`` for reuse by
     later jobs of this session."""
-    root = checkpoint_folder(spark)
-    if root is not None:
-        _STORE[_store_key(spark, data_dir, root)] = path
+    if checkpoint_folder(spark) is not None:
+        _STORE[store_key(spark, data_dir)] = path
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,10 +322,9 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     back, which cuts lineage for every job that follows and lets Parquet
     statistics prune day ranges.  Without one the lazy plan is returned.
     """
-    root = checkpoint_folder(spark)
-    if root is None:
+    if checkpoint_folder(spark) is None:
         return clean_panel_parts(spark, data_dir)[0]
-    key = _store_key(spark, data_dir, root)
+    key = store_key(spark, data_dir)
     path = _STORE.get(key)
     if path is None:
         path = scratch_path(spark, "clean_panel")
