@@ -157,8 +157,8 @@ def _small_keys(keys: DataFrame) -> DataFrame:
     """Materialise a key set and hint a broadcast only when its measured row
     count is within ``BROADCAST_KEY_LIMIT``; otherwise leave the join to a
     shuffle."""
-    if checkpoint_folder(keys.sparkSession):
-        keys = keys.checkpoint(eager=True)
+    checkpoint_folder(keys.sparkSession)  # raises if there is none
+    keys = keys.checkpoint(eager=True)
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEY_LIMIT else keys
 
 
@@ -282,7 +282,7 @@ def write_clean_panel(spark: SparkSession, data_dir: str, panel_path: str, quara
     """
     panel, quarantine = clean_panel_parts(spark, data_dir)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
-    staging = scratch_path(spark, "clean_panel_staging") or f"{panel_path.rstrip('/')}_staging"
+    staging = scratch_path(spark, "clean_panel_staging")
     write_panel(panel, staging)
     staged = spark.read.schema(PANEL_SCHEMA).parquet(staging).select(*PANEL_COLUMNS)
     assert_canonical(staged)
@@ -310,20 +310,16 @@ def store_key(spark: SparkSession, data_dir: str) -> tuple:
 def register_clean_panel(spark: SparkSession, data_dir: str, path: str) -> None:
     """Record an already written clean panel of ``data_dir`` for reuse by
     later jobs of this session."""
-    if checkpoint_folder(spark) is not None:
-        _STORE[store_key(spark, data_dir)] = path
+    _STORE[store_key(spark, data_dir)] = path
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel over days 1..1941 (and any later days in the export).
 
-    When the session names a shared checkpoint folder, the panel is written
-    there once (partitioned by store, sorted by series and day) and read
-    back, which cuts lineage for every job that follows and lets Parquet
-    statistics prune day ranges.  Without one the lazy plan is returned.
+    The panel is written to the shared checkpoint folder once (partitioned by
+    store, sorted by series and day) and read back, which cuts lineage for
+    every job that follows and lets Parquet statistics prune day ranges.
     """
-    if checkpoint_folder(spark) is None:
-        return clean_panel_parts(spark, data_dir)[0]
     key = store_key(spark, data_dir)
     path = _STORE.get(key)
     if path is None:

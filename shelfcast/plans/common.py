@@ -10,18 +10,14 @@ from shelfcast.session import scratch_path
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it
     back, cutting lineage so several consumers reuse one computation and a
-    lost executor does not replay the whole plan.  Without a checkpoint
-    folder the lazy plan is returned unchanged."""
+    lost executor does not replay the whole plan."""
     path = scratch_path(df.sparkSession, name)
-    if path is None:
-        return df
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_table(df: DataFrame, name: str) -> str | None:
+def write_table(df: DataFrame, name: str) -> str:
     """Write a result table to a fresh folder under the checkpoint folder."""
     path = scratch_path(df.sparkSession, name)
-    if path is not None:
-        df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return path

@@ -42,8 +42,6 @@ def clean_canonical_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel: bad rows quarantined with a reason, validated and
     written partitioned by store (under the shared checkpoint folder)."""
     panel_path = scratch_path(spark, "clean_panel_out")
-    if panel_path is None:
-        return C.clean_panel_parts(spark, data_dir)[0]
     quarantine_path = scratch_path(spark, "clean_panel_quarantine")
     written = C.write_clean_panel(spark, data_dir, panel_path, quarantine_path)
     C.register_clean_panel(spark, data_dir, panel_path)
@@ -67,9 +65,11 @@ def day_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the holdout and prove no kept row lies beyond day 1913."""
-    out = Q.holdout_guard(C.clean_panel(spark, data_dir), DEV_LAST_DAY)
-    return out
+    """Cut the holdout; raises if a row of the development panel, which every
+    later job reads, lies beyond day 1913."""
+    development = C.development_panel(spark, data_dir)
+    assert_no_holdout(development)
+    return Q.holdout_guard(C.clean_panel(spark, data_dir), development, DEV_LAST_DAY)
 
 
 def assert_no_holdout(panel: DataFrame, last_day: int = DEV_LAST_DAY) -> None:
@@ -104,7 +104,7 @@ def calendar_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_quarantine(spark: SparkSession, data_dir: str) -> str | None:
+def write_quarantine(spark: SparkSession, data_dir: str) -> str:
     """Write the clean build's quarantine table; returns its path."""
     return write_table(C.clean_panel_parts(spark, data_dir)[1], "quarantine")
 

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import ShelfcastError
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -39,37 +41,30 @@ def local_session(
     )
     if checkpoint_dir is None:
         active = SparkSession.getActiveSession()
-        if active is None or not checkpoint_folder(active):
-            checkpoint_dir = tempfile.mkdtemp(prefix="shelfcast-ckpt-")
-    if checkpoint_dir is not None:
-        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
-    spark = builder.getOrCreate()
+        checkpoint_dir = checkpoint_folder(active) if active else tempfile.mkdtemp(prefix="shelfcast-ckpt-")
+    spark = builder.config(_CHECKPOINT_KEY, checkpoint_dir).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir is not None and not checkpoint_folder(spark):
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
+def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     When it is unset and the session runs in local mode, every task runs on
     this one machine, so a fresh local folder is set as the session's
-    checkpoint folder; on a cluster an unset folder yields None and jobs
-    fall back to lazy plans (streaming jobs then refuse to run).
+    checkpoint folder; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
     value = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not value and sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-ckpt-"))
         value = sc.getCheckpointDir()
-    return value or None
+    if not value:
+        raise ShelfcastError("set spark.checkpoint.dir to a folder that all executors share")
+    return value
 
 
-def scratch_path(spark: SparkSession, name: str) -> str | None:
+def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder, unique to this call."""
-    root = checkpoint_folder(spark)
-    if root is None:
-        return None
-    return f"{root.rstrip('/')}/shelfcast/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark).rstrip('/')}/shelfcast/{name}-{uuid.uuid4().hex}"
