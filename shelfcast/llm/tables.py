@@ -22,7 +22,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     back: later steps then neither repeat the work nor depend on executors
     that may be lost."""
     path = scratch_path(df.sparkSession, name)
-    if path is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

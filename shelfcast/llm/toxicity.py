@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import read_table, read_texts
+from shelfcast.llm.tables import read_table, read_texts, stored
 
 #: The prior counts for so many times the labelled words.
 PRIOR = 0.05
@@ -126,7 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .limit(MAX_LABELLED)
     )
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = count_words(texts, labelled)
+    counts = stored(count_words(texts, labelled), "word-counts")
     whole = ~F.col("word").endswith("*")
     weighed = counts.where("toxic > 0 or clean > 0")
     # one row of totals, joined back by Spark
