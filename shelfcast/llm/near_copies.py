@@ -2,11 +2,10 @@
 
 MinHash banding finds the candidates: texts with the same values in any band
 share a bucket, and bands and rows are chosen so that pairs at the threshold
-are found with the wanted probability.  In each bucket one text, the hub, is
-compared with all others on the full n-gram sets, which ties a group of any
-size together without comparing all its pairs.  Where a bucket still has texts
-of different groups, those outside its largest group are compared with all its
-texts, block by block, so no link is lost.
+are found with the wanted probability.  All different texts of a bucket are
+compared on their full n-gram sets, block by block, and each pair only in the
+first bucket that it shares.  Blocks return one row for each linked text, not
+one for each link, so a large group costs time but no room.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ from shelfcast.llm.tables import read_texts, stored
 THRESHOLD, WORDS = 0.8, 5
 #: The share of pairs at the threshold that must meet in a bucket, and how many hashes a text may cost.
 RECALL, MAX_HASHES = 0.999, 96
-#: Bytes of text that are compared with each other in one group of rows.
-BLOCK_BYTES = 8 << 20
+#: Bytes of text, and texts, in a block; two blocks are compared in one group of rows.
+BLOCK_BYTES, BLOCK_TEXTS = 8 << 20, 2048
 BATCH_BYTES = 8 << 20
 
 
@@ -87,7 +86,7 @@ def band_hashes(grams: np.ndarray, starts: np.ndarray, bands: int, rows: int) ->
 
 
 def text_buckets(texts: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
-    """(node, bucket) for each band of every distinct text; texts without words have none."""
+    """(node, bytes, buckets) of every distinct text, with a bucket for each band; texts without words are left out."""
 
     def hashes(batches):
         for batch in by_bytes(batches, "text", BATCH_BYTES):
@@ -96,76 +95,79 @@ def text_buckets(texts: DataFrame, bands: int, rows: int, size: int) -> DataFram
             if len(some):
                 own = band_hashes(grams, np.append(starts[some], starts[-1]), bands, rows).view(np.int64)
                 lists = pa.ListArray.from_arrays(np.arange(0, own.size + 1, bands, dtype=np.int32), pa.array(own.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(some)), lists], ["node", "buckets"])
-
-    found = texts.mapInArrow(hashes, "node binary, buckets array<bigint>").groupBy("node").agg(F.first("buckets").alias("buckets"))
-    return found.select("node", F.explode("buckets").alias("bucket"))
-
-
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The pairs (a, b) whose full n-gram sets have a Jaccard similarity of ``threshold`` or more."""
-
-    def verify(batches):
-        for whole in batches:
-            for batch in by_bytes([whole], "text_a", BATCH_BYTES):
-                sets = []
-                for side in ("text_a", "text_b"):
-                    column = batch.column(side).dictionary_encode()
-                    grams, starts = n_grams(column.dictionary, size)
-                    distinct = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-                    sets.append([distinct[i] for i in column.indices.to_pylist()])
-                shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)])
-                total = np.array([len(a) + len(b) for a, b in zip(*sets)]) - shared
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(shared >= threshold * total))
-
-    sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
-
-
-def remaining_links(members: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Links (a, b) between texts that share a bucket but not a root, from (bucket, node, root).
-
-    The texts outside a bucket's largest group meet all its texts.  Both sides
-    are dealt into blocks by a hash, as many as their bytes need.  For a text
-    and another group one link is enough, the closest."""
-    sized = members.join(texts.select("node", "text"), "node").withColumn("bytes", F.octet_length("text"))
-    roots = sized.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"))
-    blocks = roots.groupBy("bucket").agg(
-        F.max_by("root", F.struct("bytes", "root")).alias("main"),
-        F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("n_blocks"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / BLOCK_BYTES).alias("n_few"),
+                kept = batch.take(pa.array(some))
+                yield pa.RecordBatch.from_arrays([kept.column("node"), pc.binary_length(kept.column("text")).cast(pa.int64()), lists], ["node", "bytes", "buckets"])
+
+    found = texts.mapInArrow(hashes, "node binary, bytes long, buckets array<bigint>")
+    return found.groupBy("node").agg(F.first("bytes").alias("bytes"), F.first("buckets").alias("buckets"))
+
+
+def crowded_buckets(hashed: DataFrame) -> DataFrame:
+    """(bucket, band, n_blocks) of the buckets with several texts; of buckets with the same texts, only the first band's."""
+    members = hashed.select("node", "bytes", F.posexplode("buckets").alias("band", "bucket"))
+    sized = members.groupBy("bucket").agg(
+        F.min("band").alias("band"),
+        F.count("*").alias("n"),
+        F.sum("bytes").alias("bytes"),
+        F.bit_xor(F.xxhash64("node")).alias("print_a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("print_b"),
     )
-    dealt = sized.join(blocks, "bucket").withColumn("few", F.col("root") != F.col("main"))
-    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
-    every = dealt.select("bucket", "node", "root", "text", F.lit(False).alias("few"), own("n_blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_few") - 1)).alias("few_block"))
-    few = dealt.where("few").select("bucket", "node", "root", "text", "few", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block"), own("n_few").alias("few_block"))
+    first = sized.where("n > 1").groupBy("n", "bytes", "print_a", "print_b").agg(F.min(F.struct("band", "bucket")).alias("first"))
+    return first.select("first.bucket", "first.band", F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.col("n") / BLOCK_TEXTS)).alias("n_blocks"))
+
+
+def count_links(members: DataFrame, threshold: float, size: int) -> DataFrame:
+    """(node, root, n_links) from (bucket, band, n_blocks, node, text, buckets).
+
+    A text has a row for each two blocks in which it has links: their number,
+    and a text that it is tied to by them.  Links of a pair that shares an
+    earlier band are left to that band's bucket."""
+    own = F.pmod(F.xxhash64("node"), "n_blocks")
+    dealt = members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    key = F.struct("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
         grams, starts = n_grams(table["text"].combine_chunks(), size)
         sets = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-        few, nodes = np.asarray(table["few"]), table["node"].to_pylist()
-        roots = np.unique(np.array([r.hex() for r in table["root"].to_pylist()]), return_inverse=True)[1]
-        rest = np.flatnonzero(~few)
-        found: list[tuple[bytes, bytes]] = []
-        if len(rest):
-            known, codes = np.unique(np.concatenate([sets[i] for i in rest]), return_inverse=True)
-            sizes = np.array([len(sets[i]) for i in rest])
-            begins = np.cumsum(sizes) - sizes
-            for i in np.flatnonzero(few):
-                at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
-                present = np.zeros(len(known), np.int64)
-                present[at[known[at] == sets[i]]] = 1
-                shared = np.add.reduceat(present[codes], begins)
-                alike = shared / (sizes + len(sets[i]) - shared)
-                links = np.flatnonzero((shared >= threshold * (sizes + len(sets[i]) - shared)) & (roots[rest] != roots[i]))
-                best: dict[int, int] = {}
-                for j in links[np.argsort(alike[links], kind="stable")].tolist():
-                    best[roots[rest[j]]] = j
-                found += [tuple(sorted((nodes[i], nodes[rest[j]]))) for j in best.values()]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+        order = np.argsort([len(s) for s in sets], kind="stable")
+        sizes = np.array([len(sets[i]) for i in order])
+        codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        blocks = np.asarray(table["block"])[order]
+        across = table["block"][0] != table["other"][0]
+        band = table["band"][0].as_py()
+        earlier = np.asarray(table["buckets"].combine_chunks().flatten()).reshape(len(order), -1)[order, :band]
+        present = np.zeros(codes.max() + 1, np.int64)
+        n_links, roots = np.zeros(len(order), np.int64), np.arange(len(order))
+        for i in range(1, len(order)):
+            # a much smaller set can't be similar enough
+            low = int(np.searchsorted(sizes[:i], threshold * sizes[i]))
+            new = ~(earlier[low:i] == earlier[i]).any(axis=1)
+            if across:
+                new &= blocks[low:i] != blocks[i]
+            others = np.flatnonzero(new) + low
+            if not len(others):
+                continue
+            present[codes[begins[i] : ends[i]]] = 1
+            stops = np.cumsum(sizes[others])
+            places = np.arange(stops[-1]) + np.repeat(ends[others] - stops, sizes[others])
+            shared = np.add.reduceat(present[codes[places]], stops - sizes[others])
+            present[codes[begins[i] : ends[i]]] = 0
+            linked = others[shared >= threshold * (sizes[others] + sizes[i] - shared)]
+            if len(linked):
+                n_links[i] += len(linked)
+                n_links[linked] += 1
+                tied = np.unique(np.append(roots[linked], roots[i]))
+                roots[i] = tied[0]
+                if len(tied) > 1:
+                    roots[np.isin(roots, tied)] = tied[0]
+        some = np.flatnonzero(n_links)
+        nodes = table["node"].combine_chunks().take(pa.array(order))
+        return pa.table({"node": nodes.take(pa.array(some)), "root": nodes.take(pa.array(roots[some])), "n_links": n_links[some]})
 
     # one key of its own, as Spark would else leave all blocks of a bucket in one task
-    return every.unionByName(few).groupBy(F.struct("bucket", "block", "few_block").alias("group")).applyInArrow(compare, "a binary, b binary").distinct()
+    return dealt.groupBy(key.alias("group")).applyInArrow(compare, "node binary, root binary, n_links long")
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int = WORDS, recall: float = RECALL, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,8 +175,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int =
 
     Rows have the same class if their texts are equal or tied by links, pairs
     of texts with a similarity of ``threshold`` or more.  ``class_id`` is the
-    smallest id of the class.  ``n_links`` counts the different texts that a
-    text was compared with and linked to; in large groups these are the hubs.
+    smallest id of the class.  ``n_links`` counts the other different texts that
+    a text is linked to.
     A null text counts as empty; texts without words are equal to each other
     only if they are the same.  Null ids stay null and name no class unless
     the class has no other; repeated rows are returned as often as they come.
@@ -182,24 +184,14 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int =
     bands, rows = choose_bands(threshold, recall, MAX_HASHES)
     text = F.coalesce(text_col, F.lit(""))
     all_rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("node"))
-    buckets = text_buckets(all_rows.select("node", "text"), bands, rows, size)
-    shared = stored(buckets, "buckets")
-    crowded = shared.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(shared.join(crowded, "bucket"), "bucket-members")
-    texts = stored(all_rows.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
-
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
-    pairs = members.join(hubs, "bucket").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(similar_pairs(pairs, texts, threshold, size), "links")
-    groups = components(links)
-    rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    more = stored(remaining_links(rooted.join(mixed, "bucket"), texts, threshold, size), "more-links")
-    if not more.isEmpty():
-        links = links.union(more).distinct()
-        groups = components(links)
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    hashed = stored(text_buckets(all_rows.select("node", "text"), bands, rows, size), "buckets")
+    crowded = stored(crowded_buckets(hashed), "crowded-buckets")
+    members = stored(hashed.select("node", F.explode("buckets").alias("bucket")).join(crowded, "bucket"), "bucket-members")
+    texts = all_rows.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).join(hashed.select("node", "buckets"), "node")
+    links = stored(count_links(members.join(texts, "node"), threshold, size), "links")
+    groups = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+
+    ends = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = all_rows.select("id", "node").join(groups.join(ends, "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("id").alias("class_id"))
     return nodes.join(named, "root").select(F.col("id").alias(id_col), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -3,6 +3,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import near_copies
 from shelfcast.llm.components import components
 from shelfcast.llm.copies import copy_groups
 from shelfcast.llm.near_copies import choose_bands, near_copy_classes
@@ -39,6 +40,15 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == root
 
 
+@pytest.mark.parametrize("block_texts", [2048, 16])
+def test_every_link_of_a_large_group_counts(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block_texts)
+    # Made-up texts that differ in the last word only, so that all are alike.
+    docs = [(k, " ".join(f"w{i}" for i in range(100)) + f" end{k}") for k in range(60)]
+    found = near_copy_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(found) == 60 and {(r.class_id, r.n_links) for r in found} == {(0, 59)}
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     classes = sorted((r.doc_id or 0, r.class_id or 0) for r in near_copy_classes(odd_docs).collect())
     assert classes == [(0, 0), (1, 1), (2, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7)]
