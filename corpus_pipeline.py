@@ -26,16 +26,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.where(quality_rules(F.col("text"), fit_references(docs))["kept"])
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, stored so that it stays the same: ids may be null or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with the same text: the one with the largest id."""
-    groups = copy_groups(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of each group with the same text: one with the largest id, or any if all ids are null."""
+    keyed = with_row_key(docs)
+    row = F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id", "row_key")
+    groups = copy_groups(keyed.select(row.alias("row"), "text"), id_col="row")
+    return keyed.join(groups.where("kept").select("row.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-copy class: the one with the smallest id."""
-    classes = near_copy_classes(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each near-copy class: one with the smallest id, or any if all ids are null."""
+    keyed = with_row_key(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
+    classes = near_copy_classes(keyed.select(row.alias("row"), "text"), id_col="row")
+    return keyed.join(classes.where("row.row_key = class_id.row_key").select("row.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_one_of_copies, keep_one_of_near_copies
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +27,11 @@ def test_each_stage_keeps_what_it_should(spark, documents):
     assert texts[0].text == documents.where("doc_id = 0").first().text
     packed = STAGES[-1][1](spark, docs, "")
     assert {r.doc_id for r in packed.collect()} == left[-1]
+
+
+@pytest.mark.parametrize("stage", [keep_one_of_copies, keep_one_of_near_copies])
+def test_rows_with_null_or_repeated_ids_stay(spark, stage):
+    # Made-up texts: four different ones, and two copies of which one has no id.
+    rows = [(None, "first text"), (None, "second text"), (1, "third text"), (1, "fourth text"), (None, "a copy"), (2, "a copy")]
+    found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*rows[:4], rows[5]], key=str)
