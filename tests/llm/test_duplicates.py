@@ -78,3 +78,21 @@ def test_recurring_templates_go_and_other_lines_stay(spark, odd_docs, no_docs):
     key = lambda r: (r[0] or 0, r[1] or "")
     assert sorted(((r.doc_id, r.text) for r in rows), key=key) == sorted(((r.doc_id, r.text) for r in odd_docs.collect()), key=key)
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_long_short_and_unspaced_lines_go_too(spark):
+    # Made-up lines; each document also has a line of its own.
+    long = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    chinese, tabs = "本网站的所有内容均受版权保护未经许可不得转载", "terms\tof\tuse\tand\tprivacy"
+    docs = [(i, "\n".join([f"own{chr(97 + i % 26)}{chr(97 + i // 26)}", "All rights reserved.", *([long] if i < 2 else []), *([chinese, tabs] if i < 12 else [])])) for i in range(30)]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.split("\n")[0] for i, text in docs}
+
+
+def test_several_templates_with_the_same_first_words(spark):
+    # Made-up lines: two templates, and ordinary lines that start like them.
+    name = lambda i: "N" + chr(97 + i % 26) + chr(97 + i // 26)
+    lines = [f"Read more about {name(i)} {'in our daily news' if i % 2 else 'on the sports page'}" for i in range(24)]
+    plain = [f"Read more about {' '.join(name(i) + c for c in 'vwxyz')}" for i in range(40)]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(lines + plain)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_dropped} == set(range(24))
