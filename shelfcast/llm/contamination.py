@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shelfcast.llm.pieces import by_bytes
 from shelfcast.llm.tables import read_table, read_texts, stored
@@ -29,6 +30,8 @@ RAREST = 3
 DRIFT = 3
 
 SHARD_BYTES = 16 << 20
+#: How many text keys, of 8 bytes, may be broadcast.
+MAX_KEYS = 1_000_000
 #: A place is the text's number in its shard, times TEXT, and FIRST plus the word's number.
 TEXT, FIRST = 1 << 32, 1 << 31
 
@@ -43,23 +46,33 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.encode().lower().decode())
 
 
-def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in a row, as ``words_of`` finds them, and the number of words before each text and the end."""
+def word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in a row as bytes in lower case, which of these are in words, where words start, and where texts do (with the end)."""
     texts = texts.cast(pa.string())
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, np.int32)
-    if offsets[-1] == offsets[0]:
-        return pa.array([], pa.string()), np.zeros(len(offsets), np.int64)
-    data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+    data = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
     offsets = offsets - offsets[0]
     inside = _IN_WORD[data]
-    goes_on = np.concatenate([[False], inside[:-1], [False]])
+    goes_on = np.concatenate([[False], inside])
     goes_on[offsets] = False
-    starts = np.flatnonzero(inside & ~goes_on[:-1])
-    ends = np.append((np.cumsum(inside, dtype=np.int32) - 1)[starts], inside.sum(dtype=np.int32))
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[inside]))
+    return data, inside, np.flatnonzero(inside & ~goes_on[:-1]), offsets
+
+
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, as ``words_of`` finds them, and the number of words before each text and the end."""
+    data, inside, starts, offsets = word_starts(texts)
+    ends = np.append((np.cumsum(inside, dtype=np.int32) - 1)[starts], inside.sum()).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data[inside]))
     return words, np.searchsorted(starts, offsets)
 
 
+@F.arrow_udf(LongType())
+def count_words(texts: pa.Array) -> pa.Array:
+    parts = by_bytes([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SHARD_BYTES)
+    counts = [np.diff(np.searchsorted(*word_starts(part.column("text"))[2:])) for part in parts]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+
+
 def word_index(texts: DataFrame) -> DataFrame:
     """(shard, term, n, places) of every word of (key, text).
 
@@ -107,12 +120,12 @@ def near_places(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
     """(key, item, shifts): where the rarest words of a window stand as in the item, or up to DRIFT words off.
 
     A shift is the number of the text's word that meets the item's first word."""
-    anchors = rarest_words(items, index, window)
+    anchors = stored(rarest_words(items, index, window), "rarest-words")  # with a known size, so that Spark can choose to broadcast it
     own = F.transform("places", lambda p: p - F.col("place"))
-    around = F.flatten(F.transform(own, lambda p: F.sequence(p - DRIFT, p + DRIFT)))
-    lists = index.join(anchors, "term").select("shard", "item", "anchor", "n_terms", F.struct("rank", F.when(F.col("rank") == 0, own).otherwise(around).alias("at")).alias("found"))
+    around = lambda places: F.flatten(F.transform(places, lambda p: F.sequence(p - DRIFT, p + DRIFT)))
+    lists = index.join(anchors, "term").select("shard", "item", "anchor", "n_terms", F.struct("rank", own.alias("at")).alias("found"))
     met = lists.groupBy("shard", "item", "anchor", "n_terms").agg(F.array_sort(F.collect_list("found")).alias("found")).where(F.size("found") == F.col("n_terms"))
-    shared = F.aggregate(F.slice("found", 2, RAREST), F.col("found")[0]["at"], lambda left, x: F.array_intersect(left, x["at"]))
+    shared = F.aggregate(F.slice("found", 2, RAREST), F.col("found")[0]["at"], lambda left, x: F.array_intersect(left, around(x["at"])))
     at = met.select("shard", "item", F.explode(shared).alias("at"))
     keys = index.where("term is null").select("shard", F.posexplode("places").alias("number", "key"))
     number = F.floor(F.col("at") / F.lit(TEXT)).cast("int")
@@ -155,7 +168,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    index = stored(word_index(rows.select("key", "text")), "word-index")
+    index = stored(word_index(rows.select("key", "text")), "word-index", compression="zstd")
     name = F.coalesce(F.col(item_id).cast("string"), F.lit(""))
     split = F.udf(lambda text: words_of(text or ""), "array<string>", useArrow=True)
     phrases = stored(items.select(name.alias("name"), split(F.col(item_text)).alias("words")).distinct().withColumn("item", F.monotonically_increasing_id()), "item-words")
@@ -166,8 +179,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col:
         "n_hit long, items array<string>, near_items array<string>",
         useArrow=True,
     )
-    n_words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
-    found = rows.join(candidates, "key", "left").select("id", n_words.alias("n_words"), check(F.when(F.col("candidates").isNotNull(), F.col("text")), "candidates").alias("found"))
+    # Only texts with candidates move to meet them, as long as their keys are few enough to broadcast.
+    keys = candidates.select("key")
+    if keys.count() <= MAX_KEYS:
+        rows = rows.join(F.broadcast(keys.withColumnRenamed("key", "known")), F.col("key") == F.col("known"), "left")
+        wanted = F.when(F.col("known").isNotNull(), F.col("text"))
+    else:
+        wanted = F.col("text")
+    found = rows.select("id", "key", wanted.alias("text"), count_words("text").alias("n_words")).join(candidates, "key", "left").select("id", "n_words", check("text", "candidates").alias("found"))
     return found.select(F.col("id").alias(id_col), "n_words", "found.*")
 
 

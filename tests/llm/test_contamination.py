@@ -29,9 +29,10 @@ def plain_leaks(text, items, window):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("shard_bytes", [64, 1 << 24])
-def test_leaks_match_a_plain_search(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, max_keys", [(64, 1000), (1 << 24, 0)])
+def test_leaks_match_a_plain_search(spark, monkeypatch, shard_bytes, max_keys):
     monkeypatch.setattr(contamination, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(contamination, "MAX_KEYS", max_keys)
     # Made-up texts of few different words, so that windows occur by chance, overlap and repeat.
     chance = random.Random(2)
     speak = lambda n, words="abc": " ".join(chance.choices(words, k=n))
