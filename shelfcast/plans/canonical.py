@@ -5,8 +5,7 @@ Two builds are offered:
 * ``raw_panel`` follows the export literally: melt, inner join to the
   calendar, left join to prices.  Repeated wide rows and repeated price rows
   multiply rows as plain joins do.  ``canonical_checks`` reports the three
-  checks as a table and ``write_canonical_panel`` refuses to write when one
-  fails.
+  checks as a table and ``publish_panel`` refuses to publish when one fails.
 * ``clean_panel_parts`` sets bad input aside with a reason (repeated series
   that disagree, negative units, conflicting prices) so that a validated
   panel can always be written.
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 from shelfcast.constants import DEV_LAST_DAY, PANEL_COLUMNS, PANEL_SCHEMA, REQUIRED_PANEL_COLUMNS
 from shelfcast.errors import MissingColumnsError, ValidationError
 from shelfcast.operators.reshape import attach_calendar, attach_prices, wide_to_long
-from shelfcast.session import checkpoint_folder, scratch_path
+from shelfcast.session import checkpoint_folder
+from shelfcast.sources.published import new_version, place, publish
 from shelfcast.sources.tables import (
-    day_columns,
     read_calendar,
     read_prices,
     read_sales_wide,
@@ -106,29 +105,40 @@ def assert_canonical(panel: DataFrame) -> None:
         raise ValidationError(f"panel has {result['duplicate_keys']} repeated (date, store_id, product_id) keys")
 
 
+#: A store's rows are written to at most this many files.
+FILES_PER_STORE = 64
+
+
 def write_panel(panel: DataFrame, path: str) -> None:
-    """Write the panel as Parquet partitioned by store, replacing earlier output.
+    """Write the panel to a new folder as Parquet, partitioned by store.
 
-    The panel is written straight from its last join, whose partitioning
-    already spreads rows by series, so a store that holds a large share of
-    all rows is written by many tasks instead of one.  Rows are sorted by
-    day within each store folder, so Parquet row-group statistics let later
-    day-range filters skip most of the file.
+    Rows are dealt by store and group of products, so that a store with a large
+    share of all rows is written by many tasks, and a small one to few files.
+    They are sorted by day within a file, so Parquet row-group statistics let
+    later day-range filters skip most of it.
     """
-    (
-        panel.sortWithinPartitions("store_id", "day_num")
-        .write.mode("overwrite")
-        .partitionBy("store_id")
-        .parquet(path)
-    )
+    group = F.pmod(F.xxhash64("product_id"), F.lit(FILES_PER_STORE))
+    panel.repartition("store_id", group).sortWithinPartitions("store_id", "day_num").write.partitionBy("store_id").parquet(path)
 
 
-def write_canonical_panel(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Build, validate and write the canonical panel; nothing is written on failure."""
-    panel = raw_panel(spark, data_dir)
-    assert_canonical(panel)
-    write_panel(panel, output_path)
-    return spark.read.schema(PANEL_SCHEMA).parquet(output_path).select(*PANEL_COLUMNS)
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+
+
+def publish_panel(spark: SparkSession, panel: DataFrame, table: str) -> DataFrame:
+    """Write the panel once, check what was written, and publish it.
+
+    Returns the written rows.  A failed check raises its own error; earlier
+    output then stays the one that readers find."""
+    missing = [c for c in REQUIRED_PANEL_COLUMNS if c not in panel.columns]
+    if missing:
+        raise MissingColumnsError(f"panel lacks required columns: {', '.join(missing)}")
+    version = new_version(table)
+    write_panel(panel, version)
+    written = read_panel(spark, version)
+    assert_canonical(written)
+    publish(spark, table, version)
+    return written
 
 
 # --------------------------------------------------------------------------
@@ -273,28 +283,25 @@ def clean_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return panel, quarantine
 
 
-def write_clean_panel(spark: SparkSession, data_dir: str, panel_path: str, quarantine_path: str) -> DataFrame:
-    """Write quarantine and validated clean panel; returns the written panel.
+def write_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean panel and the quarantine table of a data folder; returns the written panel."""
+    return publish_clean_panel(spark, *clean_panel_parts(spark, data_dir), data_dir)
 
-    The panel is computed once into a staging folder, validated there, and
-    only then published to ``panel_path``; a failed check leaves
-    ``panel_path`` untouched.
-    """
-    panel, quarantine = clean_panel_parts(spark, data_dir)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    staging = scratch_path(spark, "clean_panel_staging")
-    write_panel(panel, staging)
-    staged = spark.read.schema(PANEL_SCHEMA).parquet(staging).select(*PANEL_COLUMNS)
-    assert_canonical(staged)
-    write_panel(staged, panel_path)
-    return spark.read.schema(PANEL_SCHEMA).parquet(panel_path).select(*PANEL_COLUMNS)
+
+def publish_clean_panel(spark: SparkSession, panel: DataFrame, quarantine: DataFrame, data_dir: str) -> DataFrame:
+    written = publish_panel(spark, panel, place(spark, data_dir, "clean_panel"))
+    table = place(spark, data_dir, "quarantine")
+    version = new_version(table)
+    quarantine.write.parquet(version)
+    publish(spark, table, version)
+    return written
 
 
 # --------------------------------------------------------------------------
 # Panel store: the clean panel written once per session and input folder
 # --------------------------------------------------------------------------
 
-_STORE: dict[tuple, str] = {}
+_STORE: dict[tuple, DataFrame] = {}
 
 
 def store_key(spark: SparkSession, data_dir: str) -> tuple:
@@ -307,12 +314,6 @@ def store_key(spark: SparkSession, data_dir: str) -> tuple:
     return (id(spark.sparkContext._jsc), data_dir, checkpoint_folder(spark), *stamp)
 
 
-def register_clean_panel(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Record an already written clean panel of ``data_dir`` for reuse by
-    later jobs of this session."""
-    _STORE[store_key(spark, data_dir)] = path
-
-
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel over days 1..1941 (and any later days in the export).
 
@@ -321,13 +322,9 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     every job that follows and lets Parquet statistics prune day ranges.
     """
     key = store_key(spark, data_dir)
-    path = _STORE.get(key)
-    if path is None:
-        path = scratch_path(spark, "clean_panel")
-        panel, _ = clean_panel_parts(spark, data_dir)
-        write_panel(panel, path)
-        _STORE[key] = path
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+    if key not in _STORE:
+        _STORE[key] = write_clean_panel(spark, data_dir)
+    return _STORE[key]
 
 
 def development_panel(spark: SparkSession, data_dir: str, last_day: int = DEV_LAST_DAY) -> DataFrame:
@@ -338,7 +335,3 @@ def development_panel(spark: SparkSession, data_dir: str, last_day: int = DEV_LA
 def panel_series(panel: DataFrame) -> DataFrame:
     """Distinct series with their hierarchy columns."""
     return panel.select("store_id", "product_id", "department_id", "category_id", "state_id").distinct()
-
-
-def wide_day_count(spark: SparkSession, data_dir: str) -> int:
-    return len(day_columns(read_sales_wide(spark, data_dir)))

@@ -5,17 +5,21 @@ Each job takes (spark, data_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.constants import DEV_LAST_DAY, HOLDOUT_FIRST_DAY, HOLDOUT_LAST_DAY
-from shelfcast.errors import MissingColumnsError, ValidationError
+from shelfcast.errors import MissingColumnsError, ShelfcastError, ValidationError
 from shelfcast.operators import quality as Q
 from shelfcast.operators.reshape import day_number, long_to_wide as pivot_wide, wide_to_long as melt
 from shelfcast.plans import canonical as C
-from shelfcast.plans.common import write_table
 from shelfcast.session import scratch_path
-from shelfcast.sources.tables import read_calendar, read_sales_wide
+from shelfcast.sources.published import place
+from shelfcast.sources.tables import RAW_TABLES, import_csv, read_calendar, read_sales_wide, table_path
+
+log = logging.getLogger(__name__)
 
 
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +30,16 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_canonical_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical panel rows exactly as the export gives them.
 
-    ``shelfcast.plans.canonical.write_canonical_panel`` validates these rows
-    and writes them partitioned by store, refusing to write when a check
-    fails; ``validate_canonical`` reports the checks as a table.
+    Each run also tries to publish them, partitioned by store.  If a check
+    fails, its message is logged and the panel published before stays;
+    ``validate_canonical`` reports the checks as a table.
     """
-    return C.raw_panel(spark, data_dir)
+    panel = C.raw_panel(spark, data_dir)
+    try:
+        return C.publish_panel(spark, panel, place(spark, data_dir, "canonical_panel"))
+    except ShelfcastError as error:
+        log.warning("panel not published: %s", error)
+        return panel
 
 
 def validate_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +48,21 @@ def validate_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_canonical_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel: bad rows quarantined with a reason, validated and
-    written partitioned by store (under the shared checkpoint folder)."""
-    panel_path = scratch_path(spark, "clean_panel_out")
-    quarantine_path = scratch_path(spark, "clean_panel_quarantine")
-    written = C.write_clean_panel(spark, data_dir, panel_path, quarantine_path)
-    C.register_clean_panel(spark, data_dir, panel_path)
-    return written
+    """The clean panel: bad rows set aside with a reason, the rest checked and
+    published partitioned by store, in place of what an earlier run published."""
+    return C.write_clean_panel(spark, data_dir)
+
+
+def panel_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The clean panel of a folder with sales_wide.csv, calendar_days.csv and sell_prices.csv.
+
+    The files are read once into typed tables, which also finds values that
+    don't fit; the clean build then works on these."""
+    tables = scratch_path(spark, "csv-tables")
+    for name, required in RAW_TABLES.items():
+        import_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", required, table_path(tables, name))
+    panel, quarantine = C.clean_panel_parts(spark, tables)
+    return C.publish_clean_panel(spark, panel, quarantine, csv_dir)
 
 
 def long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +121,6 @@ def calendar_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_quarantine(spark: SparkSession, data_dir: str) -> str:
-    """Write the clean build's quarantine table; returns its path."""
-    return write_table(C.clean_panel_parts(spark, data_dir)[1], "quarantine")
-
-
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the clean build sets aside, each with its reason:
     duplicate_series (the distinct day rows of a series whose wide copies

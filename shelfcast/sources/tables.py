@@ -8,15 +8,15 @@ filters into the reader.
 
 from __future__ import annotations
 
-import os
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from shelfcast.errors import InputMissingError, InputUnreadableError, MissingColumnsError
+from shelfcast.errors import InputMissingError, InputUnreadableError, MissingColumnsError, ShelfcastError
 
 DAY_COLUMN = re.compile(r"^d_(\d+)$")
 
@@ -70,10 +70,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file://"):
-        return True  # remote stores are checked by the reader itself
-    return os.path.exists(path.replace("file://", ""))
+def _input_error(path: str, kind: str, error: PySparkException) -> ShelfcastError:
+    """Spark knows whether a path exists, whatever store it is in."""
+    if error.getCondition() == "PATH_NOT_FOUND":
+        return InputMissingError(f"input not found: {path}")
+    return InputUnreadableError(f"input cannot be read as {kind}: {path}: {error}")
 
 
 def read_table(spark: SparkSession, path: str, required: dict | list | None = None) -> DataFrame:
@@ -82,13 +83,11 @@ def read_table(spark: SparkSession, path: str, required: dict | list | None = No
     ``required`` maps column name to declared type (or lists names); those
     columns are cast to their types in place, other columns pass through.
     """
-    if not _exists(path):
-        raise InputMissingError(f"input not found: {path}")
     try:
         df = spark.read.parquet(path)
         columns = df.columns
     except AnalysisException as exc:
-        raise InputUnreadableError(f"input cannot be read as Parquet: {path}: {exc}") from exc
+        raise _input_error(path, "Parquet", exc) from exc
     if required:
         names = list(required)
         missing = [c for c in names if c not in columns]
@@ -153,41 +152,41 @@ def read_dev_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, required: dict) -> DataFrame:
-    """Read a CSV export with a header, binding declared types by column name.
+#: The raw exports and the columns that each must have.
+RAW_TABLES = {
+    "sales_wide": WIDE_ID_TYPES,
+    "calendar_days": {c: CALENDAR_TYPES[c] for c in CALENDAR_REQUIRED},
+    "sell_prices": PRICE_TYPES,
+}
+
+
+def import_csv(spark: SparkSession, path: str, required: dict[str, T.DataType], table: str) -> None:
+    """Write a CSV export with a header row to ``table`` as typed Parquet.
 
-    The header is read first and the schema is built in header order, so a
-    file whose columns come in another order still binds correctly; columns
-    that are not declared are read as text and pass through.
+    Columns are found by name, in any order.  Columns of RAW_TABLES and the
+    days d_N get their declared types, others stay text.  Text is kept as it
+    stands, between quotes also line breaks and doubled quotes.  An empty field
+    is NULL, but empty text in a required text column.  A value that doesn't
+    fit its column's type makes the file unreadable.  A missing file, an
+    unreadable one and missing columns each raise their own error.  Since a
+    quoted field may hold line breaks, each file is read by one task.
     """
-    if not _exists(path):
-        raise InputMissingError(f"input not found: {path}")
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST", enforceSchema=False)
     try:
-        header = spark.read.text(path).limit(1).collect()
-    except AnalysisException as exc:
-        raise InputUnreadableError(f"input cannot be read: {path}: {exc}") from exc
-    if not header:
-        raise InputUnreadableError(f"input is empty: {path}")
-    names = [h.strip().strip('"') for h in header[0][0].split(",")]
+        names = reader.csv(path).columns
+    except PySparkException as error:
+        raise _input_error(path, "CSV", error) from error
     missing = [c for c in required if c not in names]
     if missing:
         raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
-    fields = []
-    for name in names:
-        if name in required:
-            dtype = required[name]
-        elif DAY_COLUMN.match(name):
-            dtype = T.IntegerType()
-        else:
-            dtype = T.StringType()
-        fields.append(T.StructField(name, dtype, True))
+    types = CALENDAR_TYPES | PRICE_TYPES | WIDE_ID_TYPES
+    kind = lambda name: T.IntegerType() if DAY_COLUMN.match(name) else types.get(name, T.StringType())
+    rows = reader.schema(T.StructType([T.StructField(name, kind(name)) for name in names])).csv(path)
+    rows = rows.fillna("", subset=[c for c, t in required.items() if t == T.StringType()])
     try:
-        return (
-            spark.read.option("header", True)
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", False)
-            .schema(T.StructType(fields))
-            .csv(path)
-        )
-    except AnalysisException as exc:
-        raise InputUnreadableError(f"input cannot be read as CSV: {path}: {exc}") from exc
+        rows.write.parquet(table)
+    except (PySparkException, Py4JJavaError) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        reason = next((line for line in str(error).splitlines() if "Caused by" in line), "")
+        raise InputUnreadableError(f"input cannot be read as CSV: {path}: {reason}") from error
