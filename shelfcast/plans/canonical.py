@@ -105,20 +105,15 @@ def assert_canonical(panel: DataFrame) -> None:
         raise ValidationError(f"panel has {result['duplicate_keys']} repeated (date, store_id, product_id) keys")
 
 
-#: A store's rows are written to at most this many files.
-FILES_PER_STORE = 64
-
-
 def write_panel(panel: DataFrame, path: str) -> None:
     """Write the panel to a new folder as Parquet, partitioned by store.
 
-    Rows are dealt by store and group of products, so that a store with a large
-    share of all rows is written by many tasks, and a small one to few files.
-    They are sorted by day within a file, so Parquet row-group statistics let
-    later day-range filters skip most of it.
+    Spark rebalances the rows by store: a store with a large share of all rows
+    is written by many tasks, a small one to a single file.  Rows are sorted by
+    day within a file, so Parquet row-group statistics let later day-range
+    filters skip most of it.
     """
-    group = F.pmod(F.xxhash64("product_id"), F.lit(FILES_PER_STORE))
-    panel.repartition("store_id", group).sortWithinPartitions("store_id", "day_num").write.partitionBy("store_id").parquet(path)
+    panel.hint("rebalance", "store_id").sortWithinPartitions("store_id", "day_num").write.partitionBy("store_id").parquet(path)
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
