@@ -308,8 +308,11 @@ def build_features(panel: DataFrame, calendar: DataFrame, first_day: int = 84) -
     return x.select("store_id", "product_id", "day_num", "date", "units_sold", *[c for c in MODEL_FEATURES if c not in SERIES_KEYS])
 
 
-def feature_audit(features: DataFrame, last_day: int = 1913) -> DataFrame:
-    """Eight checks of the feature table, as (check_name, violations, passed)."""
+def feature_audit(features: DataFrame, panel: DataFrame, last_day: int = 1913) -> DataFrame:
+    """Eight checks of the feature table, as (check_name, violations, passed).
+
+    Lags are held against the panel that the features were built from; a day
+    without a row there has no units."""
     keys = [*SERIES_KEYS, "day_num"]
     dup = features.groupBy(*keys).count().filter("count > 1").agg(F.count(F.lit(1)).alias("v"))
     per_series = features.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n"))
@@ -328,8 +331,8 @@ def feature_audit(features: DataFrame, last_day: int = 1913) -> DataFrame:
         F.count_if(F.col("sell_price_filled") <= 0).alias("non_positive_prices"),
         F.count_if(F.col("day_num") > last_day).alias("holdout_rows"),
     )
-    src = features.select(*SERIES_KEYS, (F.col("day_num") + 28).alias("day_num"), F.col("units_sold").alias("_src"))
-    lag = features.select(*keys, "units_sold_lag_28").join(src, keys, "inner").agg(
+    src = panel.select(*SERIES_KEYS, (F.col("day_num") + 28).alias("day_num"), F.col("units_sold").alias("_src"))
+    lag = features.select(*keys, "units_sold_lag_28").join(src, keys, "left").agg(
         F.count_if(~F.col("units_sold_lag_28").eqNullSafe(F.col("_src").cast("double"))).alias("v")
     )
     checks = (
@@ -351,3 +354,14 @@ def feature_audit(features: DataFrame, last_day: int = 1913) -> DataFrame:
         .unionByName(cell.select(F.lit("holdout_rows").alias("check_name"), F.col("holdout_rows").cast("bigint").alias("violations")))
     )
     return checks.withColumn("passed", F.col("violations") == 0)
+
+
+def column_digests(features: DataFrame) -> DataFrame:
+    """(column_name, rows, missing_values, digest) for every column.
+
+    The digest sums a hash of each row's key with its value, so it tells
+    whether every row holds the same value, in whatever order rows are."""
+    keys = [*SERIES_KEYS, "day_num"]
+    digest = lambda c: F.sum(F.xxhash64(*keys, F.col(c), F.col(c).isNull()).cast("decimal(38,0)"))
+    one = lambda c: F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col(c).isNull()).alias("missing_values"), digest(c).alias("digest"))
+    return features.agg(F.array(*map(one, features.columns)).alias("_all")).select(F.inline("_all"))

@@ -121,4 +121,4 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight checks of the feature table."""
     features = materialize(build_feature_table(spark, data_dir), "features")
-    return FE.feature_audit(features)
+    return FE.feature_audit(features, _dev(spark, data_dir))

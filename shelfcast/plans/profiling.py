@@ -206,7 +206,8 @@ def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of series correlations per lag and window."""
     panel = _dev(spark, data_dir)
-    return S.correlation_summary(S.lag_correlation(panel), S.rolling_correlation(panel))
+    lags, rolling = materialize(S.lag_correlation(panel), "lag-correlations"), materialize(S.rolling_correlation(panel), "rolling-correlations")
+    return S.correlation_summary(lags, rolling)
 
 
 def calendar_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,13 @@ def test_fingerprint_is_order_free_and_sensitive(spark):
     d = spark.createDataFrame(rows[:3], "model string, f double")
     fa = fingerprint(a).first()["fingerprint"]
     assert fa != fingerprint(c).first()["fingerprint"] and fa != fingerprint(d).first()["fingerprint"]
+
+
+def test_column_digests_see_values_not_order(spark):
+    schema = "store_id string, product_id string, day_num int, units_sold int, price double"
+    rows = [("s", "a", 1, 3, None), ("s", "a", 2, None, float("nan")), ("s", "b", 1, 0, 2.0)]
+    digests = lambda rows: {r.column_name: (r.rows, r.missing_values, r.digest) for r in FE.column_digests(spark.createDataFrame(rows, schema)).collect()}
+    first = digests(rows)
+    assert digests(rows[::-1]) == first and first["price"][:2] == (3, 1)
+    moved = digests([("s", "a", 1, None, None), ("s", "a", 2, 3, float("nan")), ("s", "b", 1, 0, 2.0)])
+    assert moved["units_sold"] != first["units_sold"] and moved["price"] == first["price"]
