@@ -63,11 +63,16 @@ def test_lists_compare_as_strings_even_if_hashes_collide(monkeypatch, prime):
 def test_report_of_odd_conversations(spark):
     # Made-up chat turns with faults.
     rows = [
-        (1, 0, "user", "Hi."), (1, 1, "assistant", "Hello!"),
-        (2, 0, "user", "Why?"), (2, 1, "user", "Why?"), (2, 4, "assistant", "Because"), (2, 5, "user", "\n"),
-        (3, None, None, None), (3, None, "user", "Well."),
+        (1, 0, "user", "Hi."),
+        (1, 1, "assistant", "Hello!"),
+        (2, 0, "user", "Why?"),
+        (2, 1, "user", "Why?"),
+        (2, 4, "assistant", "Because"),
+        (2, 5, "user", "\n"),
+        (3, None, None, None),
+        (3, None, "user", "Well."),
         (None, 7, "system", "Be kind. \t"),
-    ]
+    ]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, edit string")
     found = {r.conv_id: r for r in repair_report(repair_turns(turns)).collect()}
     shape = lambda r: (r.gaps, r.blank, r.duplicate, r.truncated, r.illegal, r.cost, r.audit)
