@@ -1,9 +1,11 @@
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.constants import PANEL_SCHEMA
 from shelfcast.errors import InputMissingError, InputUnreadableError, MissingColumnsError, ValidationError
 from shelfcast.plans import canonical as C
 from shelfcast.plans.ingest import panel_from_csv
@@ -54,10 +56,8 @@ def test_each_fault_of_an_export_has_its_own_error(spark, changed, error, messag
 
 def test_a_panel_is_replaced_only_by_one_that_passes(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="table-"), "panel")
-    row = spark.range(4).select(
-        F.concat(F.lit("p"), "id").alias("product_id"), *(F.lit("x").alias(c) for c in ("department_id", "category_id", "store_id", "state_id", "day_id")),
-        F.col("id").cast("int").alias("units_sold"), F.lit("2020-01-01").cast("date").alias("date"), F.lit(1).alias("week_id"), F.lit(1.5).alias("sell_price"), F.lit(1).alias("day_num"),
-    )
+    rows = [(f"p{i}", "d", "c", "s", "x", "d_1", i, date(2020, 1, 1), 1, 1.5, 1) for i in range(4)]
+    row = spark.createDataFrame(rows, PANEL_SCHEMA)
     found = lambda: C.read_panel(spark, current_version(spark, table)).count()
     assert current_version(spark, table) is None
     C.publish_panel(spark, row, table)
