@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import components
 from shelfcast.llm.pieces import by_bytes
-from shelfcast.llm.tables import read_texts, stored
+from shelfcast.llm.tables import mark_wanted, read_texts, stored
 
 THRESHOLD, WORDS = 0.8, 5
 #: The share of pairs at the threshold that must meet in a bucket, and how many hashes a text may cost.
@@ -187,7 +187,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int =
     hashed = stored(text_buckets(all_rows.select("node", "text"), bands, rows, size), "buckets")
     crowded = stored(crowded_buckets(hashed), "crowded-buckets")
     members = stored(hashed.select("node", F.explode("buckets").alias("bucket")).join(crowded, "bucket"), "bucket-members")
-    texts = all_rows.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).join(hashed.select("node", "buckets"), "node")
+    # most texts share no bucket; they stay where they are
+    near = mark_wanted(all_rows.select("node", "text"), members, "node").where("wanted").drop("wanted")
+    texts = near.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).join(hashed.select("node", "buckets"), "node")
     links = stored(count_links(members.join(texts, "node"), threshold, size), "links")
     groups = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import read_texts, stored
+from shelfcast.llm.tables import mark_wanted, read_texts, stored
 
 #: Documents that a line of SHORT to LONG words must stand in; shorter ones need more, longer ones fewer.
 MIN_DOCS, SHORT, LONG = 10, 4, 10
@@ -146,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str =
     # A leaf with fewer lines than documents needed can't have a template in so many.
     needed = docs_needed(F.col("n_words"), min_docs)
     leaves = stored(lines.groupBy("leaf", "n_words").count().where(F.col("count") >= needed).select("leaf", needed.alias("needed")), "line-leaves")
-    lines = lines.join(leaves, "leaf").select("key", "at", "leaf", "needed", masked(F.col("line")).alias("line"))
+    lines = mark_wanted(lines, leaves, "leaf").where("wanted").join(leaves, "leaf").select("key", "at", "leaf", "needed", masked(F.col("line")).alias("line"))
     lines = stored(lines.withColumn("form", F.xxhash64("leaf", "line")), "line-candidates")
     forms = lines.groupBy("leaf", "needed", "form").agg(F.first("line").alias("line"), F.count("*").alias("n"))
     named = lines.select("key", "at", "form", "needed").join(line_templates(forms), "form")
@@ -155,9 +155,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str =
     dropped = stored(named.join(recurring, "name").groupBy("key").agg(F.collect_set("at").alias("dropped")), "line-drops")
     every = F.split("text", "\n")
     kept = F.array_join(F.filter(every, lambda line, i: ~F.array_contains("dropped", i)), "\n")
+    # texts that surely keep all their lines need not meet the dropped ones
+    marked = mark_wanted(rows.withColumn("key", _key()), dropped, "key")
+    whole = marked.where("not wanted").select("id", "text", F.lit(None).cast("array<int>").alias("dropped"))
     return (
-        rows.withColumn("key", _key())
+        marked.where("wanted")
         .join(dropped, "key", "left")
+        .select("id", "text", "dropped")
+        .union(whole)
         .select(
             F.col("id").alias(id_col),
             F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"),

@@ -3,7 +3,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import near_copies
+from shelfcast.llm import near_copies, tables
 from shelfcast.llm.components import components
 from shelfcast.llm.copies import copy_groups
 from shelfcast.llm.near_copies import choose_bands, near_copy_classes
@@ -55,6 +55,18 @@ def test_near_copies_of_odd_rows(odd_docs, no_docs):
     assert near_copy_classes(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("words", [1, 8, 1 << 19])
+def test_marks_miss_no_partner(spark, monkeypatch, words):
+    monkeypatch.setattr(tables, "FILTER_WORDS", words)
+    rows = spark.range(2_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+    keys = rows.where("id is null or id % 50 = 0")
+    marked = {r.id: r.wanted for r in tables.mark_wanted(rows, keys, "id").collect()}
+    assert len(marked) == 2_000 and all(marked[i] for i in (None, *range(50, 2_000, 50)))
+    if words > 8:
+        assert sum(marked.values()) < 50
+    assert not any(r.wanted for r in tables.mark_wanted(rows, keys.limit(0), "id").collect())
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.999, 96)
     assert bands * rows <= 96 and 1 - (1 - 0.8**rows) ** bands >= 0.999
