@@ -29,8 +29,9 @@ PRIOR = 0.05
 SIGNIFICANT, COST = 3.0, 0.25
 #: Words not weighed themselves take the weight of their first letters.
 STEM = 5
-#: Bounds of what the driver receives: labelled texts to learn from, and weights.
-MAX_LABELLED, MAX_WEIGHTS = 50_000, 20_000
+#: How many labelled texts to learn from; only their words can have weights.
+MAX_LABELLED = 50_000
+#: How many other words a task remembers the weight of.
 MAX_REMEMBERED = 500_000
 
 _PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -43,11 +44,15 @@ def words_of(text: str) -> list[str]:
 class Weights(dict):
     """Word weights with the cost taken off; a word not seen yet is looked up by its stem."""
 
+    def __init__(self, weights: dict[str, float]):
+        super().__init__(weights)
+        self.room = MAX_REMEMBERED
+
     def __missing__(self, word: str) -> float:
         weight = self.get(word[:STEM] + "*", -COST)
-        if len(self) > MAX_WEIGHTS + MAX_REMEMBERED:
-            return weight
-        self[word] = weight
+        if self.room:
+            self.room -= 1
+            self[word] = weight
         return weight
 
 
@@ -65,21 +70,24 @@ def passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """(start, end, sum) of all maximal-scoring runs, in one pass.
 
     Each is a run of positive sum that no run containing it or inside it
-    beats, and none overlap (Ruzzo and Tompa's method)."""
-    total = np.concatenate([[0.0], np.cumsum(weights)])
-    runs: list[tuple[int, int]] = []
+    beats, and none overlap (Ruzzo and Tompa's method).  Each run knows the
+    nearest earlier one that starts at a lower total, so that no run between
+    them is looked at again."""
+    total = [0.0, *np.cumsum(weights).tolist()]
+    runs: list[tuple[int, int, int]] = []
     for i in np.flatnonzero(weights > 0).tolist():
         start, end = i, i + 1
+        lower = len(runs) - 1
         while True:
-            j = len(runs) - 1
-            while j >= 0 and total[runs[j][0]] >= total[start]:
-                j -= 1
-            if j < 0 or total[runs[j][1]] >= total[end]:
+            while lower >= 0 and total[runs[lower][0]] >= total[start]:
+                lower = runs[lower][2]
+            if lower < 0 or total[runs[lower][1]] >= total[end]:
                 break
-            start = runs[j][0]
-            del runs[j:]
-        runs.append((start, end))
-    return [(a, b, float(total[b] - total[a])) for a, b in runs]
+            merged = lower
+            start, _, lower = runs[merged]
+            del runs[merged:]
+        runs.append((start, end, lower))
+    return [(a, b, total[b] - total[a]) for a, b, _ in runs]
 
 
 def evidence(words: list[str], weights: Weights, decay: float) -> tuple[float, list[tuple[int, int, float]]]:
@@ -141,8 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     best = (
         weighed.select("word", (odds("toxic", all_toxic) - odds("clean", all_clean)).alias("odds"), error.alias("error"), ((F.col("clean") + own) / (all_clean + prior)).alias("share"))
         .where(F.abs("odds") > SIGNIFICANT * F.col("error"))
-        .orderBy(F.desc(F.abs(F.col("odds") / F.col("error"))), "word")
-        .limit(MAX_WEIGHTS)
+        .orderBy("word")
         .collect()
     )
     weights = {row["word"]: row["odds"] - COST for row in best}
