@@ -5,7 +5,7 @@ licence templates.  A match votes for its diagonal: its place in the text less
 its place in the template.  A phrase that stands there word for word fills its
 diagonal; a notice with words added or missing leaves its votes on diagonals
 side by side, which are merged.  A span counts if enough of the template is in
-it.  Matches compare the words themselves, so a shared hash can't add votes.
+it, in the template's order.  Matches compare the words themselves, so a shared hash can't add votes.
 """
 
 from __future__ import annotations
@@ -69,6 +69,24 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
     return spark.createDataFrame(rows, "words array<string>, place int, label string, exact boolean, n_runs int").withColumn("hash", F.xxhash64(*[F.col("words")[i] for i in range(K)]))
 
 
+def covered_places(parts: F.Column) -> F.Column:
+    """How many places of a template the parts of a span cover in rising order.
+
+    ``parts`` is an array of (start, last, votes), one for each diagonal.  In
+    text order, a part adds the places beyond those reached, takes over if it
+    covers more alone, or is passed over: words said twice count once."""
+
+    def add(seen: F.Column, part: F.Column) -> F.Column:
+        joined = seen["n"] + F.least(part["votes"], part["last"] - seen["last"])
+        extends = (part["last"] > seen["last"]) & (joined >= part["votes"])
+        taken = extends | (part["votes"] > seen["n"])
+        n = F.when(extends, joined).when(taken, part["votes"]).otherwise(seen["n"])
+        return F.struct(F.when(taken, part["last"]).otherwise(seen["last"]).alias("last"), n.alias("n"))
+
+    none = F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.array_sort(parts), none, add, lambda seen: seen["n"])
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for every row of ``docs``: id, n_words, n_base, first_word,
     last_word, base_labels, labels, score.
@@ -88,7 +106,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         same &= word == F.col("words")[i]
     matches = runs.join(templates, same, "left")
     votes = matches.groupBy("row", "id", "n_words", "label", "exact", "n_runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("place").alias("votes"), F.min("at").alias("start"), F.max("at").alias("end")
+        F.count("place").alias("votes"), F.min("at").alias("start"), F.max("at").alias("end"), F.max("place").cast("long").alias("last")
     )
     # Neighbouring diagonals of a notice form one span; each diagonal of a phrase is its own.
     order = Window.partitionBy("row", "label").orderBy("start", "diagonal")
@@ -97,7 +115,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(order))
         .groupBy("row", "id", "n_words", "label", "exact", "n_runs", "span")
-        .agg(F.least(F.sum("votes") / F.coalesce(F.first("n_runs"), F.lit(1)), F.lit(1.0)).alias("share"), F.min("start").alias("start"))
+        .agg(F.collect_list(F.struct("start", "last", "votes")).alias("parts"), F.min("start").alias("start"))
+        .withColumn("share", covered_places(F.col("parts")) / F.coalesce("n_runs", F.lit(1)))
     )
     base = F.col("exact") & (F.col("share") == 1)
     found = base | (~F.col("exact") & (F.col("share") >= COVERED))
