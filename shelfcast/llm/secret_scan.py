@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from functools import cache
 from typing import NamedTuple
 
@@ -31,7 +32,7 @@ NAMES = ("passw", "secret", "token", "api_key", "apikey")
 SENSITIVE = ("passw", "secret", "token", "api_key", "apikey", "api key", "credential", "private key", "access key", "bearer", "authorization", "pwd")
 _SENSITIVE = re.compile("|".join(SENSITIVE))
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: How far a candidate may begin after the sensitive word, and how much text around it the compressor sees.
+#: How far a candidate may begin after the sensitive word or end before it, and how much text around it the compressor sees.
 REACH, AROUND = 60, 200
 #: Bytes that a secret adds to the compressed text, for each of its characters.
 NOVELTY = 0.7
@@ -82,13 +83,19 @@ def find_secrets(text: str) -> list[Span]:
         # lower() can change the length of a text, so the words are searched in one that keeps it
         plain = lower if len(lower) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
         found = set()
+        strings = [m.span() for m in CANDIDATE.finditer(text)]
+        ends = [end for _, end in strings]
         for m in _SENSITIVE.finditer(plain):
+            found.update(strings[bisect_right(ends, m.start() - REACH) : bisect_right(ends, m.start())])
             at = m.end()
             while c := CANDIDATE.search(text, at, m.end() + REACH):
                 at = CANDIDATE.match(text, c.start()).end()
                 found.add((c.start(), at))
+        reached = 0
         for start, end in sorted(found):
-            if not any(a < end and start < b for a, b in taken):
+            # a string with several sensitive words in it is measured once, from the first
+            if start >= reached and not any(a < end and start < b for a, b in taken):
+                reached = end
                 around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
                 if novelty(text[start:end], around) >= NOVELTY:
                     spans.append(Span(start, "novel", end, start))
