@@ -4,7 +4,9 @@ and common words lie from ordinary text of its language.
 References are averages over all documents with enough words, one for each
 language in ``COMMON_WORDS``; a document belongs to the language whose common
 words it uses most.  The distance is the Jensen-Shannon distance (base 2, 0 to
-1) between a document's histogram and the nearest reference.
+1) between a document's histogram and the nearest reference.  Documents in other
+languages are compared by their shares of digits and symbols only, as letters
+and sentence marks differ between scripts.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ COMMON_WORDS = {
 MIN_WORDS = 50
 #: Shorter texts have too few words or characters for a fair histogram.
 GUARD_WORDS, GUARD_CHARS = 100, 500
+#: The share of common words from which a text counts as one in a known language.
+KNOWN_SHARE = 0.15
 #: Bounds for the distance of the characters, and for the mean of both distances.
 MAX_CHAR_DISTANCE, MAX_MEAN_DISTANCE = 0.25, 0.24
+#: The bound for digits and symbols in other languages.
+MAX_SYMBOL_DISTANCE = 0.15
 
 WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
 _PLACE = {w.encode(): i for i, w in enumerate(WORDS)}
@@ -43,6 +49,7 @@ for _byte in range(0xF8):
         _CLASSES[_byte, 0 if _char.islower() else 1 if _char.isupper() else 2 if _char.isdigit() else 3 if _char.isspace() else 4 if _char in ".,;:'\"-()?!" else 5] = 1
     elif _byte >= 0xC0:
         _CLASSES[_byte, 6] = 1  # the first byte of a character
+_TEXT = np.array([True, True, False, True, True, False, True])
 #: Lower-cases ASCII and turns its punctuation into spaces.
 _PLAIN = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
@@ -58,9 +65,15 @@ def histograms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return chars, words
 
 
-def language(words: np.ndarray) -> int:
-    """The number of the language whose common words are most frequent."""
-    return int((_LANGUAGES @ words[:-1]).argmax())
+def language(words: np.ndarray) -> int | None:
+    """The number of the language whose common words are most frequent, or None if all are too rare."""
+    counts = _LANGUAGES @ words[:-1]
+    return int(counts.argmax()) if counts.max() >= KNOWN_SHARE * max(words.sum(), 1) else None
+
+
+def any_script(chars: np.ndarray) -> np.ndarray:
+    """The character histogram with letters of all scripts, blanks and sentence marks as one class."""
+    return np.append(chars[_TEXT].sum(), chars[~_TEXT])
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> float:
@@ -93,7 +106,7 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 def fit_references(docs: DataFrame, text_col: str = "text") -> list[list[list[float]]]:
     """For each language the mean character and word histogram of all texts of
-    ``GUARD_WORDS`` words or more; zeros for a language without any.  Only
+    ``GUARD_WORDS`` words or more in it; zeros for a language without any.  Only
     these few sums leave the executors."""
     size = _CLASSES.shape[1]
 
@@ -102,8 +115,8 @@ def fit_references(docs: DataFrame, text_col: str = "text") -> list[list[list[fl
         for batch in batches:
             for text in batch["text"]:
                 chars, words = histograms(text.encode())
-                if words.sum() >= GUARD_WORDS:
-                    total[language(words)] += np.concatenate([[1], chars / chars.sum(), words / words.sum()])
+                if words.sum() >= GUARD_WORDS and (own := language(words)) is not None:
+                    total[own] += np.concatenate([[1], chars / chars.sum(), words / words.sum()])
         yield pd.DataFrame({"language": range(len(total)), "sums": list(total)})
 
     found = np.zeros((len(COMMON_WORDS), 1 + size + len(WORDS) + 1))
@@ -121,11 +134,12 @@ def quality_rules(text: F.Column, references: list[list[list[float]]]) -> F.Colu
     ``base_failed``: under 50 words, or over half of them in repeated 3-word
     windows.  ``kept``: not base_failed, and neither the distance of the
     characters nor the mean of both distances beyond its bound.  A distance is
-    null, and doesn't count, if the text is too short for it.  A null text
-    counts as one without words.
+    null, and doesn't count, if the text is too short for it; that of the words
+    also if the text is in none of the known languages.  Without any reference
+    no distance counts.  A null text counts as one without words.
     """
     kind = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, char_distance double, word_distance double, base_failed boolean, kept boolean"
-    places = [(np.array(c), np.array(w)) for c, w in references]
+    places = [(np.array(c), np.array(w)) for c, w in references if sum(c)]
 
     @F.pandas_udf(kind)
     def judge(texts: pd.Series) -> pd.DataFrame:
@@ -135,9 +149,11 @@ def quality_rules(text: F.Column, references: list[list[list[float]]]) -> F.Colu
             counts = text_counts(raw)
             failed = counts[0] < MIN_WORDS or 100 * counts[4] > 50 * counts[0]
             chars, words = histograms(raw)
-            by_char = min(distance(chars, c) for c, _ in places) if len(raw) >= GUARD_CHARS else None
-            by_word = min(distance(words, w) for _, w in places) if words.sum() >= GUARD_WORDS else None
-            far = (by_char or 0) > MAX_CHAR_DISTANCE or None not in (by_char, by_word) and (by_char + by_word) / 2 > MAX_MEAN_DISTANCE
+            known = language(words) is not None
+            form = (lambda c: c) if known else any_script
+            by_char = min(distance(form(chars), form(c)) for c, _ in places) if places and len(raw) >= GUARD_CHARS else None
+            by_word = min(distance(words, w) for _, w in places) if places and known and words.sum() >= GUARD_WORDS else None
+            far = (by_char or 0) > (MAX_CHAR_DISTANCE if known else MAX_SYMBOL_DISTANCE) or None not in (by_char, by_word) and (by_char + by_word) / 2 > MAX_MEAN_DISTANCE
             kept = not failed and not far
             rows.append((*counts, by_char, by_word, failed, kept))
         return pd.DataFrame(rows, columns=[part.split()[0] for part in kind.split(", ")])
