@@ -4,6 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from shelfcast.constants import PANEL_COLUMNS
+from shelfcast.operators.reshape import attach_calendar, attach_prices, wide_to_long
 from shelfcast.plans import canonical as C
 
 
@@ -58,3 +60,19 @@ def test_clean_build_rules(spark):
     assert checks == {"missing_columns": 0, "negative_units": 0, "duplicate_keys": 0}
     raw = {r["check_name"]: r["violations"] for r in C.canonical_checks(C.raw_panel(spark, folder)).collect()}
     assert raw["negative_units"] == 1 and raw["duplicate_keys"] > 0
+
+
+def test_prices_are_not_gathered_in_the_driver(spark):
+    folder = _folder(spark)
+    for panel in (C.raw_panel(spark, folder), C.clean_panel_parts(spark, folder)[0]):
+        plan = panel._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and "_p_store" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins), joins
+
+
+def test_weekly_prices_meet_the_same_days_as_a_daily_join(spark):
+    folder = _folder(spark)
+    sales, calendar, prices = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("sales_wide", "calendar_days", "sell_prices"))
+    daily = attach_prices(attach_calendar(wide_to_long(sales, with_day_num=True), calendar), prices).select(*PANEL_COLUMNS)
+    weekly = C.raw_panel(spark, folder)
+    assert weekly.exceptAll(daily).count() == daily.exceptAll(weekly).count() == 0 and weekly.count() > 18
