@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfcast.constants import PANEL_COLUMNS
+from shelfcast.operators.quality import join_key_check
 from shelfcast.operators.reshape import attach_calendar, attach_prices, wide_to_long
 from shelfcast.plans import canonical as C
 
@@ -76,3 +77,13 @@ def test_weekly_prices_meet_the_same_days_as_a_daily_join(spark):
     daily = attach_prices(attach_calendar(wide_to_long(sales, with_day_num=True), calendar), prices).select(*PANEL_COLUMNS)
     weekly = C.raw_panel(spark, folder)
     assert weekly.exceptAll(daily).count() == daily.exceptAll(weekly).count() == 0 and weekly.count() > 18
+
+
+def test_price_keys_are_dealt_out_before_they_are_grouped(spark):
+    prices = spark.createDataFrame([("S1", "A", 1, 2.0), ("S1", "A", 1, 2.0), ("S1", "B", 1, 3.0)], "store_id string, item_id string, wm_yr_wk int, sell_price double")
+    calendar = spark.createDataFrame([("d_1",)], "d string")
+    checks = join_key_check(prices, calendar, prices, ["d_1"])
+    assert {r["check_name"]: r["violations"] for r in checks.collect()} == {"calendar_day_unique": 0, "price_key_unique": 1, "sales_days_in_calendar": 0}
+    plan = C.resolved_prices(prices)[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan, plan
+    assert "REPARTITION_BY_NUM" in checks._jdf.queryExecution().executedPlan().toString()
