@@ -87,3 +87,10 @@ def test_price_keys_are_dealt_out_before_they_are_grouped(spark):
     plan = C.resolved_prices(prices)[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan, plan
     assert "REPARTITION_BY_NUM" in checks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clean_build_scans_the_wide_export_once(spark):
+    # Later scans read the packed copy: planning thousands of day columns again costs memory and time.
+    folder = _folder(spark)
+    for table in C.clean_panel_parts(spark, folder):
+        assert not [f for f in table.inputFiles() if "sales_wide" in f]
