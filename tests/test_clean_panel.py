@@ -94,3 +94,18 @@ def test_clean_build_scans_the_wide_export_once(spark):
     folder = _folder(spark)
     for table in C.clean_panel_parts(spark, folder):
         assert not [f for f in table.inputFiles() if "sales_wide" in f]
+
+
+def test_checks_count_each_repeated_key_once(spark):
+    rows = [
+        ("1969-12-31", "S1", "A", 1), ("1969-12-31", "S1", "A", -1), ("1969-12-31", "S1", "A", 2),
+        ("1970-01-01", "S1", "A", 1), ("1970-01-27", "S1", "A", 1), ("1970-01-28", "S1", "A", 1), ("1970-01-28", "S1", "A", 1),
+        ("1970-01-29", "S1", "A", 1), ("1970-01-28", "S1", None, -3), ("1970-01-28", "S1", None, 1), ("1970-01-28", "S2", "A", None),
+        (None, "S1", "A", 1), (None, "S1", "A", 1), (None, "S2", "A", 1),
+    ]
+    panel = spark.createDataFrame(rows, "date string, store_id string, product_id string, units_sold int")
+    panel = panel.withColumns({"date": F.to_date("date")} | {c: F.lit(None).cast("string") for c in PANEL_COLUMNS if c not in panel.columns})
+    checks = {r["check_name"]: r["violations"] for r in C.canonical_checks(panel).collect()}
+    assert checks == {"missing_columns": 0, "negative_units": 2, "duplicate_keys": 4}
+    none = C.canonical_checks(panel.limit(0)).collect()
+    assert [r["violations"] for r in none] == [0, 0, 0]
