@@ -5,9 +5,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfcast.constants import PANEL_COLUMNS
+from shelfcast.operators import quality
 from shelfcast.operators.quality import join_key_check
 from shelfcast.operators.reshape import attach_calendar, attach_prices, wide_to_long
 from shelfcast.plans import canonical as C
+from shelfcast.plans.profiling import duplicate_keys
 
 
 def _folder(spark):
@@ -96,6 +98,22 @@ def test_clean_build_scans_the_wide_export_once(spark):
         assert not [f for f in table.inputFiles() if "sales_wide" in f]
 
 
+def test_repeated_keys_are_listed_without_computing_the_panel_again(spark):
+    folder = _folder(spark)
+    listed, whole = duplicate_keys(spark, folder), quality.duplicate_keys(C.raw_panel(spark, folder))
+    assert not [f for f in listed.inputFiles() if "sales_wide" in f or "sell_prices" in f]
+    assert listed.exceptAll(whole).count() == whole.exceptAll(listed).count() == 0 and listed.count() == 18
+
+
+def test_series_with_repeats(spark):
+    rows = [
+        ("1969-12-31", "S1", "A"), ("1970-01-01", "S1", "A"), ("1970-03-04", "S1", "A"), ("1970-03-05", "S1", "A"),
+        ("1969-12-31", "S1", "B"), ("1969-12-31", "S1", "B"), ("1970-03-04", "S2", None), ("1970-03-04", "S2", None), (None, "S3", "A"),
+    ]
+    panel = spark.createDataFrame(rows, "date string, store_id string, product_id string").withColumn("date", F.to_date("date"))
+    assert {tuple(r) for r in quality.series_with_repeats(panel).collect()} == {("S1", "B"), ("S2", None), ("S3", "A")}
+
+
 def test_checks_count_each_repeated_key_once(spark):
     rows = [
         ("1969-12-31", "S1", "A", 1), ("1969-12-31", "S1", "A", -1), ("1969-12-31", "S1", "A", 2),
